@@ -1,0 +1,31 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def join_lookup(
+    big: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a large table with a lookup table derived from data.
+
+    The lookup side is counted first.  Within ``max_broadcast_rows`` it is
+    broadcast, so the large side is never shuffled; beyond it the join is a
+    regular shuffle join, where adaptive execution splits a skewed key
+    (one hot key holding a large share of rows) across several tasks.
+    """
+    rows = lookup.count()
+    if rows <= max_broadcast_rows:
+        return big.join(F.broadcast(lookup), list(on), how)
+    return big.join(lookup, list(on), how)
