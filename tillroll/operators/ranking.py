@@ -5,6 +5,10 @@ Here the rows are range-partitioned on the sort order instead, each
 partition is sorted locally and numbered, and per-partition counts (one
 row per partition, a size fixed by the partition count) give every
 partition its offset.  Only the offsets table is broadcast.
+
+The input is checkpointed first (a reliable write to the shared checkpoint
+folder): the numbering and the offsets both read that fixed copy, so they
+agree on the range boundaries, and the upstream work runs once.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_dir
+
 _POS_BITS = 33  # monotonically_increasing_id = partition index << 33 | position
 
 
@@ -30,8 +36,10 @@ def rank_rows(
     of that column over this row and all rows before it.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
+    df = df.checkpoint(eager=True)
     # An explicit partition count keeps adaptive execution from coalescing
     # the ranges differently in the two branches below.
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
