@@ -94,3 +94,44 @@ def write_clean_lines(clean: DataFrame, path: str, mode: str = "overwrite") -> N
     of later reports skip row groups by their min/max statistics.
     """
     clean.sortWithinPartitions("invoice_date").write.mode(mode).parquet(path)
+
+
+# DuckDB form of the product fold, for reference SQL over the shop's data:
+# compatibility forms that occur in till input (full-width ASCII, no-break
+# and ideographic spaces, Latin ligatures) are mapped first, then accents
+# are stripped, non-ASCII deleted, the name lower-cased and trimmed.
+FOLD_PRODUCT_SQL = """trim(lower(regexp_replace(strip_accents(
+  replace(replace(replace(replace(replace(replace(replace(
+    translate({col},
+      '！＂＃＄％＆＇（）＊＋，－．／０１２３４５６７８９：；＜＝＞？＠ＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺ［＼］＾＿｀ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ｛｜｝～',
+      '!"#$%&''()*+,-./0123456789:;<=>?@ABCDEFGHIJKLMNOPQRSTUVWXYZ[\\]^_`abcdefghijklmnopqrstuvwxyz{{|}}~'),
+    chr(160), ' '), chr(12288), ' '), chr(64256), 'ff'), chr(64257), 'fi'), chr(64258), 'fl'), chr(64259), 'ffi'), chr(64260), 'ffl')
+), '[^\\x00-\\x7F]', '', 'g')), chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||' ')"""
+
+
+def lines_sql(negatives: str = "abs") -> str:
+    """DuckDB CTE ``lines``: the prepared lines of ``invoice_lines`` (reference SQL)."""
+    units = "units" if negatives == "net" else "abs(units)"
+    where = "WHERE NOT (coalesce(unit_price < 0, false) OR coalesce(units < 0, false))" if negatives == "drop" else ""
+    fold = FOLD_PRODUCT_SQL.format(col="product")
+    return f"""WITH lines AS (
+  SELECT source_file, line_no, invoice_id,
+         {fold} AS product,
+         product AS raw_product,
+         TRY_CAST(NULLIF(regexp_extract(invoice_date, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '') AS DATE) AS invoice_date,
+         abs(unit_price) AS unit_price, unit_cost, {units} AS units,
+         unit_price AS raw_unit_price, units AS raw_units, file_ts,
+         abs(unit_price) * {units} AS line_total,
+         (abs(unit_price) - unit_cost) * {units} AS line_profit
+  FROM (SELECT DISTINCT ON (source_file, line_no) * FROM invoice_lines) d
+  {where}
+)
+"""
+
+
+CLEAN_INVOICE_LINES_SQL = lines_sql() + """SELECT source_file, line_no, invoice_id, product, invoice_date,
+  unit_price, unit_cost, units, line_total, line_profit FROM lines"""
+CLEAN_INVOICE_LINES_DROP_SQL = lines_sql("drop") + """SELECT source_file, line_no, invoice_id, product, invoice_date,
+  unit_price, unit_cost, units, line_total, line_profit FROM lines"""
+CLEAN_INVOICE_LINES_NET_SQL = lines_sql("net") + """SELECT source_file, line_no, invoice_id, product, invoice_date,
+  unit_price, unit_cost, units, line_total, line_profit FROM lines"""

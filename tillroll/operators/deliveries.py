@@ -21,3 +21,12 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 def dedupe_invoice_lines(raw: DataFrame) -> DataFrame:
     """Every delivered file line once, with its raw values unchanged."""
     return distinct_lines(raw).select(*INVOICE_LINES.fieldNames())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``invoice_lines`` stating what the functions above return.
+
+DUPLICATE_DELIVERIES_SQL = """SELECT source_file, line_no, count(*) AS copies, max(file_ts) AS file_ts
+FROM invoice_lines GROUP BY source_file, line_no HAVING count(*) > 1"""
+DEDUPE_INVOICE_LINES_SQL = """SELECT invoice_id, product, invoice_date, unit_price, unit_cost, units, source_file, line_no, file_ts
+FROM (SELECT DISTINCT ON (source_file, line_no) * FROM invoice_lines)"""

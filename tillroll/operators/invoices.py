@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, sum0
+from tillroll.operators.cleaning import lines_sql
 from tillroll.operators.stats import fold_keys
 
 
@@ -74,3 +75,24 @@ def reversal_pairs(lines: DataFrame) -> DataFrame:
         F.sum("originals").cast("long").alias("originals"), F.sum("reversals").cast("long").alias("reversals")
     )
     return per_key.where(F.col("reversals") > 0)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``invoice_lines`` stating what the functions above return.
+
+_L = lines_sql()
+
+INVOICE_SUMMARY_SQL = _L + """SELECT invoice_id, count(*) AS lines, count(DISTINCT product) AS products,
+  CAST(coalesce(sum(units), 0) AS BIGINT) AS units, CAST(coalesce(sum(line_total), 0) AS BIGINT) AS revenue,
+  count(*) FILTER (WHERE raw_unit_price < 0 AND raw_units < 0) AS reversal_lines
+FROM lines WHERE invoice_id IS NOT NULL GROUP BY invoice_id"""
+AVERAGE_INVOICE_VALUE_SQL = _L + """SELECT count(DISTINCT invoice_id) AS invoices, CAST(coalesce(sum(line_total), 0) AS BIGINT) AS revenue,
+  CASE WHEN count(DISTINCT invoice_id) = 0 THEN NULL ELSE CAST(coalesce(sum(line_total), 0) AS DOUBLE) / count(DISTINCT invoice_id) END AS avg_invoice_value
+FROM lines WHERE invoice_id IS NOT NULL"""
+REVERSAL_PAIRS_SQL = _L + """SELECT * FROM (
+  SELECT invoice_id, product, invoice_date AS date, unit_price AS price, units,
+    count(*) FILTER (WHERE raw_unit_price > 0 AND raw_units > 0) AS originals,
+    count(*) FILTER (WHERE raw_unit_price < 0 AND raw_units < 0) AS reversals
+  FROM lines
+  WHERE invoice_id IS NOT NULL AND product IS NOT NULL AND invoice_date IS NOT NULL AND raw_unit_price IS NOT NULL AND raw_units IS NOT NULL
+  GROUP BY ALL) WHERE reversals > 0"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_week, iso_year, weekday_name
 from tillroll.functions.numeric import growth_pct, ratio, sum0
+from tillroll.operators.cleaning import lines_sql
 from tillroll.operators.stats import product_keys
 
 
@@ -173,3 +174,63 @@ def sale_value_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return summary.where(F.col("values").isNotNull()).select(F.inline(pairs)).select(
         F.col("q").cast("double").alias("q"), F.col("value").cast("long").alias("value")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``invoice_lines`` stating what the functions above return.
+
+_L = lines_sql()
+_SUM = "CAST(coalesce(sum({0}), 0) AS BIGINT)"
+_YW = "CAST(isoyear(invoice_date) AS INTEGER) AS iso_year, CAST(weekofyear(invoice_date) AS INTEGER) AS iso_week"
+
+
+def _growth_sql(value: str, order: str, signed: bool = False) -> str:
+    zero = (
+        f"CASE WHEN {value} > 0 THEN 'inf'::DOUBLE WHEN {value} < 0 THEN '-inf'::DOUBLE ELSE 0.0 END"
+        if signed
+        else f"CASE WHEN {value} = 0 THEN 0.0 ELSE 'inf'::DOUBLE END"
+    )
+    return f"""CASE WHEN lag({value}) OVER (ORDER BY {order}) IS NULL THEN 0.0
+  WHEN lag({value}) OVER (ORDER BY {order}) = 0 THEN {zero}
+  ELSE round_even(100.0 * ({value} - lag({value}) OVER (ORDER BY {order})) / lag({value}) OVER (ORDER BY {order}) * 100, 0) / 100 END"""
+
+
+WEEKLY_SALES_GROWTH_SQL = _L + f"""SELECT iso_week, revenue, {_growth_sql('revenue', 'iso_week')} AS growth_pct FROM (
+  SELECT CAST(weekofyear(invoice_date) AS INTEGER) AS iso_week, {_SUM.format('line_total')} AS revenue
+  FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)"""
+WEEKLY_SALES_GROWTH_BY_YEAR_SQL = _L + f"""SELECT iso_year, iso_week, revenue, {_growth_sql('revenue', 'iso_year, iso_week')} AS growth_pct FROM (
+  SELECT {_YW}, {_SUM.format('line_total')} AS revenue FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)"""
+WEEKLY_UNITS_GROWTH_SQL = _L + f"""SELECT iso_year, iso_week, units, {_growth_sql('units', 'iso_year, iso_week')} AS growth_pct FROM (
+  SELECT {_YW}, {_SUM.format('units')} AS units FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)"""
+WEEKLY_NET_SALES_GROWTH_SQL = _L + f"""SELECT iso_year, iso_week, revenue, {_growth_sql('revenue', 'iso_year, iso_week', True)} AS growth_pct FROM (
+  SELECT {_YW}, {_SUM.format('unit_price * raw_units')} AS revenue FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)"""
+WEEKLY_SALES_GROWTH_FILLED_SQL = _L + f""", weekly AS (
+  SELECT {_YW}, {_SUM.format('line_total')} AS revenue FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL),
+calendar AS (
+  SELECT CAST(isoyear(m) AS INTEGER) AS iso_year, CAST(weekofyear(m) AS INTEGER) AS iso_week
+  FROM (SELECT unnest(generate_series(date_trunc('week', min(invoice_date)), date_trunc('week', max(invoice_date)), INTERVAL 7 DAY)) AS m
+        FROM lines WHERE invoice_date IS NOT NULL)),
+filled AS (SELECT c.iso_year, c.iso_week, coalesce(w.revenue, 0) AS revenue FROM calendar c LEFT JOIN weekly w USING (iso_year, iso_week))
+SELECT iso_year, iso_week, revenue, {_growth_sql('revenue', 'iso_year, iso_week')} AS growth_pct FROM filled"""
+MONTHLY_SALES_GROWTH_SQL = _L + f"""SELECT year, month, revenue, {_growth_sql('revenue', 'year, month')} AS growth_pct FROM (
+  SELECT CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoice_date) AS INTEGER) AS month, {_SUM.format('line_total')} AS revenue
+  FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)"""
+WEEKLY_PROFIT_SQL = _L + f"""SELECT {_YW}, count(*) AS lines, {_SUM.format('line_total')} AS revenue, {_SUM.format('line_profit')} AS profit
+FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL"""
+WEEKLY_CUMULATIVE_REVENUE_SQL = _L + f"""SELECT iso_year, iso_week, revenue,
+  CAST(sum(revenue) OVER (ORDER BY iso_year, iso_week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_revenue
+FROM (SELECT {_YW}, {_SUM.format('line_total')} AS revenue FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)"""
+DAILY_REVENUE_SQL = _L + f"""SELECT invoice_date AS date, count(*) AS lines, {_SUM.format('units')} AS units, {_SUM.format('line_total')} AS revenue
+FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL"""
+WEEKDAY_SUMMARY_SQL = _L + f"""SELECT dayname(invoice_date) AS weekday, count(*) AS lines, {_SUM.format('units')} AS units,
+  {_SUM.format('line_total')} AS revenue, {_SUM.format('line_profit')} AS profit
+FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL"""
+SALES_BY_WEEKDAY_SQL = _L + """SELECT weekday, sales_count, row_number() OVER (ORDER BY sales_count DESC, weekday) AS rank FROM (
+  SELECT dayname(invoice_date) AS weekday, count(*) AS sales_count FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)"""
+AVERAGE_SALE_VALUE_SQL = _L + """SELECT CASE WHEN count(*) = 0 THEN NULL ELSE CAST(coalesce(sum(line_total), 0) AS DOUBLE) / count(*) END AS avg_sale_value FROM lines"""
+SALES_TOTALS_SQL = _L + f"""SELECT count(*) AS lines, count(invoice_date) AS dated_lines, {_SUM.format('line_total')} AS revenue,
+  {_SUM.format('units')} AS units, {_SUM.format('line_profit')} AS profit, count(DISTINCT product) AS products FROM lines"""
+LATE_ARRIVALS_SQL = _L + f"""SELECT iso_year, iso_week, count(*) AS lines, count(*) FILTER (WHERE delay > 7) AS late_lines,
+  CAST(coalesce(sum(line_total) FILTER (WHERE delay > 7), 0) AS BIGINT) AS late_revenue, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (SELECT *, {_YW}, datediff('day', invoice_date, CAST(timezone('UTC', file_ts) AS DATE)) AS delay
+      FROM lines WHERE invoice_date IS NOT NULL) GROUP BY iso_year, iso_week"""

@@ -15,6 +15,7 @@ from tillroll.functions.dates import iso_week, iso_year, weekday_name
 from tillroll.functions.numeric import growth_pct, ratio, round2, truncate_to_long
 from tillroll.operators.ranking import rank_rows, top_n
 from tillroll.functions.text import fold_product
+from tillroll.operators.cleaning import lines_sql
 from tillroll.operators.stats import fold_keys, product_keys, product_rollup, product_stats
 
 
@@ -333,3 +334,93 @@ def approx_invoices_by_product(lines: DataFrame, lg_config_k: int = 12) -> DataF
         F.hll_union_agg("sketch", True).alias("sketch"), F.sum("lines").cast("long").alias("lines")
     )
     return per_product.select("product", F.hll_sketch_estimate("sketch").alias("invoices"), "lines")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the ``invoice_lines`` table stating what the
+# functions above return; tests compare the two.
+
+_L = lines_sql()
+_SUM = "CAST(coalesce(sum({0}), 0) AS BIGINT)"
+_MARGIN = """CASE WHEN coalesce(avg_price, 0) = 0 THEN NULL
+  ELSE CAST(trunc(((avg_price - avg_cost) / avg_price) * 100) AS BIGINT) END"""
+_AVGS = """CAST(coalesce(sum(unit_price), 0) AS DOUBLE) / count(*) AS avg_price,
+  CAST(coalesce(sum(unit_cost), 0) AS DOUBLE) / count(*) AS avg_cost"""
+
+PRODUCT_CATALOG_SQL = _L + "SELECT DISTINCT product FROM lines"
+UNITS_BY_PRODUCT_SQL = _L + f"""SELECT product, units, row_number() OVER (ORDER BY units DESC, product ASC NULLS LAST) AS rank
+FROM (SELECT product, {_SUM.format('units')} AS units FROM lines GROUP BY product)"""
+PROFIT_BY_PRODUCT_SQL = _L + f"""SELECT product, profit, row_number() OVER (ORDER BY profit DESC, product ASC NULLS LAST) AS rank
+FROM (SELECT product, {_SUM.format('line_profit')} AS profit FROM lines GROUP BY product)"""
+NET_SALES_BY_PRODUCT_SQL = _L + f"SELECT product, {_SUM.format('line_total')} AS net_sales FROM lines GROUP BY product"
+MARGIN_BY_PRODUCT_SQL = _L + f"""SELECT product, {_MARGIN} AS margin_pct
+FROM (SELECT product, {_AVGS} FROM lines GROUP BY product)"""
+MARGIN_ON_COST_BY_PRODUCT_SQL = _L + f"""SELECT product,
+  CASE WHEN coalesce(avg_cost, 0) = 0 THEN NULL
+  ELSE CAST(trunc(((avg_price - avg_cost) / avg_cost) * 100) AS BIGINT) END AS markup_pct
+FROM (SELECT product, {_AVGS} FROM lines GROUP BY product)"""
+WEIGHTED_MARGIN_BY_PRODUCT_SQL = _L + f"""SELECT product, revenue, profit,
+  CASE WHEN revenue = 0 THEN NULL ELSE round_even(100.0 * profit / revenue * 100, 0) / 100 END AS margin_pct
+FROM (SELECT product, {_SUM.format('line_total')} AS revenue, {_SUM.format('line_profit')} AS profit FROM lines GROUP BY product)"""
+PRODUCT_SUMMARY_SQL = _L + f"""SELECT product, lines, units, revenue, cost_total, profit, avg_price, avg_cost, {_MARGIN} AS margin_pct
+FROM (SELECT product, count(*) AS lines, {_SUM.format('units')} AS units, {_SUM.format('line_total')} AS revenue,
+        {_SUM.format('unit_cost * units')} AS cost_total, {_SUM.format('line_profit')} AS profit, {_AVGS}
+      FROM lines GROUP BY product)"""
+REVENUE_SHARE_BY_PRODUCT_SQL = _L + f"""SELECT product, revenue,
+  CASE WHEN sum(revenue) OVER () = 0 THEN NULL ELSE 100.0 * revenue / sum(revenue) OVER () END AS share_pct
+FROM (SELECT product, {_SUM.format('line_total')} AS revenue FROM lines GROUP BY product)"""
+ABC_CLASSIFICATION_SQL = _L + f"""SELECT product, revenue, rank, cum_share,
+  CASE WHEN cum_share IS NULL THEN 'C' WHEN cum_share <= 0.8 OR rank = 1 THEN 'A' WHEN cum_share <= 0.95 THEN 'B' ELSE 'C' END AS class
+FROM (SELECT product, revenue, row_number() OVER w AS rank,
+        CASE WHEN sum(revenue) OVER () = 0 THEN NULL
+             ELSE CAST(sum(revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / sum(revenue) OVER () END AS cum_share
+      FROM (SELECT product, {_SUM.format('line_total')} AS revenue FROM lines WHERE product IS NOT NULL GROUP BY product)
+      WINDOW w AS (ORDER BY revenue DESC, product ASC))"""
+BEST_WORST_SELLERS_SQL = _L + f""", s AS (
+  SELECT product, {_SUM.format('units')} AS units FROM lines WHERE product IS NOT NULL GROUP BY product)
+SELECT * FROM (
+  SELECT 'best' AS list, row_number() OVER (ORDER BY units DESC, product) AS rank, product, units FROM s
+  UNION ALL
+  SELECT 'worst' AS list, row_number() OVER (ORDER BY units ASC, product) AS rank, product, units FROM s)
+WHERE rank <= 5"""
+LOSS_MAKING_LINES_SQL = _L + """SELECT product, loss_lines, loss, lines FROM (
+  SELECT product,
+    count(*) FILTER (WHERE unit_cost IS NOT NULL AND unit_price IS NOT NULL AND units IS NOT NULL AND unit_cost > unit_price) AS loss_lines,
+    CAST(coalesce(sum((unit_cost - unit_price) * units) FILTER (WHERE unit_cost IS NOT NULL AND unit_price IS NOT NULL AND units IS NOT NULL AND unit_cost > unit_price), 0) AS BIGINT) AS loss,
+    count(*) AS lines
+  FROM lines GROUP BY product) WHERE loss_lines > 0"""
+RETURNS_BY_PRODUCT_SQL = _L + f"""SELECT product, count(*) AS reversal_lines, {_SUM.format('units')} AS units, {_SUM.format('line_total')} AS value
+FROM lines WHERE raw_unit_price < 0 AND raw_units < 0 GROUP BY product"""
+NET_REVENUE_BY_PRODUCT_SQL = _L + f"""SELECT product, {_SUM.format('line_total')} AS gross_sales, {_SUM.format('unit_price * raw_units')} AS net_sales
+FROM lines GROUP BY product"""
+MONTHLY_MARGIN_BY_PRODUCT_SQL = _L + f"""SELECT product, year, month, lines, {_MARGIN} AS margin_pct FROM (
+  SELECT product, CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoice_date) AS INTEGER) AS month, count(*) AS lines, {_AVGS}
+  FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)"""
+PRODUCT_LIFECYCLE_SQL = _L + """SELECT product, count(*) AS lines, min(invoice_date) AS first_date, max(invoice_date) AS last_date,
+  count(DISTINCT invoice_date) AS active_days,
+  count(DISTINCT CASE WHEN invoice_date IS NOT NULL THEN isoyear(invoice_date) * 100 + weekofyear(invoice_date) END) AS active_weeks
+FROM lines GROUP BY product"""
+PRODUCT_WEEKDAY_COUNTS_SQL = _L + f"""SELECT product, dayname(invoice_date) AS weekday, count(*) AS lines, {_SUM.format('units')} AS units
+FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL"""
+WEEKLY_REVENUE_BY_PRODUCT_SQL = _L + f"""SELECT product, CAST(isoyear(invoice_date) AS INTEGER) AS iso_year, CAST(weekofyear(invoice_date) AS INTEGER) AS iso_week,
+  count(*) AS lines, {_SUM.format('units')} AS units, {_SUM.format('line_total')} AS revenue
+FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL"""
+WEEKLY_GROWTH_BY_PRODUCT_SQL = _L + f"""SELECT product, iso_year, iso_week, revenue,
+  CASE WHEN prev IS NULL THEN 0.0 WHEN prev = 0 THEN (CASE WHEN revenue = 0 THEN 0.0 ELSE 'inf'::DOUBLE END)
+       ELSE round_even(100.0 * (revenue - prev) / prev * 100, 0) / 100 END AS growth_pct
+FROM (SELECT *, lag(revenue) OVER (PARTITION BY product ORDER BY iso_year, iso_week) AS prev FROM (
+  SELECT product, CAST(isoyear(invoice_date) AS INTEGER) AS iso_year, CAST(weekofyear(invoice_date) AS INTEGER) AS iso_week,
+    {_SUM.format('line_total')} AS revenue
+  FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL))"""
+WEEKLY_TOP_PRODUCTS_SQL = _L + f"""SELECT iso_year, iso_week, rank, product, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY iso_year, iso_week ORDER BY revenue DESC, product) AS rank FROM (
+    SELECT CAST(isoyear(invoice_date) AS INTEGER) AS iso_year, CAST(weekofyear(invoice_date) AS INTEGER) AS iso_week, product,
+      {_SUM.format('line_total')} AS revenue
+    FROM lines WHERE invoice_date IS NOT NULL AND product IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3"""
+PRODUCT_NAME_FOLD_SQL = _L + """SELECT raw_product, any_value(product) AS product, count(*) AS lines
+FROM lines WHERE raw_product IS NOT NULL GROUP BY raw_product"""
+PRODUCT_SPELLING_VARIANTS_SQL = _L + """SELECT product, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS lines,
+  arg_min(raw_product, (-n, raw_product)) AS top_spelling, CAST(max(n) AS DOUBLE) / sum(n) AS top_share
+FROM (SELECT product, raw_product, count(*) AS n FROM lines WHERE raw_product IS NOT NULL GROUP BY ALL)
+GROUP BY product"""

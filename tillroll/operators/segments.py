@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_week, iso_year
 from tillroll.functions.numeric import ratio, round2
+from tillroll.operators.cleaning import lines_sql
 from tillroll.operators.stats import product_stats
 
 # The shop's two clothing segments.  They overlap on purpose: a dress
@@ -154,3 +155,48 @@ def segment_weekly_revenue(lines: DataFrame) -> DataFrame:
         F.sum("units").cast("long").alias("units"),
         F.sum("revenue").cast("long").alias("revenue"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``invoice_lines`` (and ``segment_rules``) stating
+# what the functions above return.
+
+_L = lines_sql()
+_R2 = "round_even(({0}) * 100, 0) / 100"
+
+
+def _segment_sql(row_totals: bool) -> str:
+    if row_totals:
+        tc = "CAST(coalesce(sum(unit_cost * units), 0) AS DOUBLE)"
+        ns = "CAST(coalesce(sum(line_total), 0) AS DOUBLE)"
+    else:
+        tc = "avg(unit_cost) * CAST(coalesce(sum(units), 0) AS DOUBLE)"
+        ns = "CAST(coalesce(sum(unit_price), 0) AS DOUBLE) * CAST(coalesce(sum(units), 0) AS DOUBLE)"
+    measures = f"""{_R2.format(tc)} AS total_cost, {_R2.format(ns)} AS net_sales,
+    {_R2.format('CAST(coalesce(sum(line_profit), 0) AS DOUBLE)')} AS profit,
+    {_R2.format('avg(unit_cost)')} AS avg_cost, {_R2.format('avg(unit_price)')} AS avg_price"""
+    return _L + f"""SELECT 'upper' AS segment, {measures} FROM lines WHERE NOT coalesce(product IN ('pantalon', 'falda'), false)
+UNION ALL
+SELECT 'lower' AS segment, {measures} FROM lines WHERE coalesce(product IN ('pantalon', 'falda', 'vestido'), false)"""
+
+
+SEGMENT_COMPARISON_SQL = _segment_sql(False)
+SEGMENT_COMPARISON_ROW_TOTALS_SQL = _segment_sql(True)
+SEGMENT_COMPARISON_BY_RULES_SQL = _L + f""", segs AS (
+  SELECT segment, bool_or(rule = 'include') AS has_includes FROM segment_rules GROUP BY segment),
+member AS (
+  SELECT s.segment, l.* FROM segs s JOIN lines l
+    ON (NOT s.has_includes OR l.product IN (SELECT product FROM segment_rules r WHERE r.segment = s.segment AND r.rule = 'include'))
+   AND NOT coalesce(l.product IN (SELECT product FROM segment_rules r WHERE r.segment = s.segment AND r.rule = 'exclude'), false)
+   AND (l.product IS NOT NULL OR NOT s.has_includes))
+SELECT s.segment, count(m.line_no) AS lines,
+  {_R2.format('avg(m.unit_cost) * CAST(coalesce(sum(m.units), 0) AS DOUBLE)')} AS total_cost,
+  {_R2.format('CAST(coalesce(sum(m.unit_price), 0) AS DOUBLE) * CAST(coalesce(sum(m.units), 0) AS DOUBLE)')} AS net_sales,
+  {_R2.format('CAST(coalesce(sum(m.line_profit), 0) AS DOUBLE)')} AS profit,
+  {_R2.format('avg(m.unit_cost)')} AS avg_cost, {_R2.format('avg(m.unit_price)')} AS avg_price
+FROM segs s LEFT JOIN member m ON m.segment = s.segment GROUP BY s.segment"""
+SEGMENT_WEEKLY_REVENUE_SQL = _L + """SELECT segment, CAST(isoyear(invoice_date) AS INTEGER) AS iso_year, CAST(weekofyear(invoice_date) AS INTEGER) AS iso_week,
+  count(*) AS lines, CAST(coalesce(sum(units), 0) AS BIGINT) AS units, CAST(coalesce(sum(line_total), 0) AS BIGINT) AS revenue
+FROM (SELECT 'upper' AS segment, * FROM lines WHERE NOT coalesce(product IN ('pantalon', 'falda'), false)
+      UNION ALL SELECT 'lower' AS segment, * FROM lines WHERE coalesce(product IN ('pantalon', 'falda', 'vestido'), false))
+WHERE invoice_date IS NOT NULL GROUP BY ALL"""
