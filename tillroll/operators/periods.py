@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import iso_week, iso_year, weekday_name
+from tillroll.functions.dates import iso_week, iso_week_start, iso_year, weekday_name
 from tillroll.functions.numeric import growth_pct, ratio, sum0
 from tillroll.operators.cleaning import lines_sql
 from tillroll.operators.stats import product_keys
@@ -20,11 +20,6 @@ def _dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("invoice_date").isNotNull())
 
 
-def _monday(d: Column) -> Column:
-    # dayofweek: 1 = Sunday ... 7 = Saturday; days since Monday = (d + 5) mod 7
-    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
-
-
 def _year_week() -> list[Column]:
     return [iso_year("invoice_date").alias("iso_year"), iso_week("invoice_date").alias("iso_week")]
 
@@ -49,11 +44,13 @@ def weekly_sales_growth_by_year(lines: DataFrame) -> DataFrame:
 
 def weekly_sales_growth_filled(lines: DataFrame) -> DataFrame:
     """Revenue over a continuous calendar of ISO weeks; weeks without sales are 0."""
-    dated = _dated(lines)
-    weekly = dated.groupBy(*_year_week()).agg(sum0("line_total").alias("revenue"))
-    bounds = dated.agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi"))
+    weekly = _dated(lines).groupBy(*_year_week()).agg(sum0("line_total").alias("revenue"))
+    # The calendar spans the first to the last week present; it is generated
+    # from the (small) weekly series, one row per week.
+    monday = iso_week_start(F.col("iso_year"), F.col("iso_week"))
+    bounds = weekly.agg(F.min(monday).alias("lo"), F.max(monday).alias("hi"))
     calendar = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(_monday(F.col("lo")), _monday(F.col("hi")), F.expr("INTERVAL 7 DAYS"))).alias("monday")
+        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 7 DAYS"))).alias("monday")
     )
     calendar = calendar.select(iso_year("monday").alias("iso_year"), iso_week("monday").alias("iso_week"))
     filled = calendar.join(weekly, ["iso_year", "iso_week"], "left").select(

@@ -6,9 +6,11 @@ partition is sorted locally and numbered, and per-partition counts (one
 row per partition, a size fixed by the partition count) give every
 partition its offset.  Only the offsets table is broadcast.
 
-The input is checkpointed first (a reliable write to the shared checkpoint
-folder): the numbering and the offsets both read that fixed copy, so they
-agree on the range boundaries, and the upstream work runs once.
+The numbered rows are checkpointed (a reliable write to the shared
+checkpoint folder) as soon as they are numbered: the offsets and the final
+join read that fixed copy, so they cannot disagree however adaptive
+execution later re-plans the reads, a lost executor recomputes nothing
+upstream, and the upstream work runs once.
 """
 
 from __future__ import annotations
@@ -39,16 +41,17 @@ def rank_rows(
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
-    df = df.checkpoint(eager=True)
-    # An explicit partition count keeps adaptive execution from coalescing
-    # the ranges differently in the two branches below.
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
-    numbered = ranged.withColumn("_rid", rid).withColumns(
-        {
-            "_part": F.shiftright(F.col("_rid"), _POS_BITS),
-            "_pos": F.col("_rid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
-        }
+    numbered = (
+        ranged.withColumn("_rid", rid)
+        .withColumns(
+            {
+                "_part": F.shiftright(F.col("_rid"), _POS_BITS),
+                "_pos": F.col("_rid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
+            }
+        )
+        .checkpoint(eager=True)
     )
     per_part = numbered.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in running]

@@ -53,7 +53,8 @@ def publish(df: DataFrame, dataset_dir: str, fmt: str = "parquet") -> str:
         return existing
     target = f"{dataset_dir.rstrip('/')}/attempt-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").format(fmt).save(target)
-    return target
+    # Readers pick the first complete attempt; report the same one.
+    return completed_attempt(spark, dataset_dir)
 
 
 def read_published(spark: SparkSession, dataset_dir: str, fmt: str = "parquet", schema=None) -> DataFrame:
