@@ -14,9 +14,9 @@ def _plan(df) -> str:
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(products.units_by_product(prepare_lines(read_invoice_lines(spark, sf001))))
+    plan = _plan(products.net_sales_by_product(prepare_lines(read_invoice_lines(spark, sf001))))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
-    assert "units" in read_schema and "product" in read_schema
+    assert "units" in read_schema and "product" in read_schema and "unit_price" in read_schema
     assert "unit_cost" not in read_schema and "invoice_id" not in read_schema
 
 
@@ -33,6 +33,6 @@ def test_margin_has_no_join_and_segments_scan_once(spark, sf001):
 
 
 def test_fold_runs_on_aggregated_rows(spark, sf001):
-    plan = _plan(products.units_by_product(prepare_lines(read_invoice_lines(spark, sf001))))
+    plan = _plan(products.net_sales_by_product(prepare_lines(read_invoice_lines(spark, sf001))))
     # the Python fold sits above the first aggregation, not on the scan side
     assert plan.index("ArrowEvalPython") < plan.rindex("HashAggregate")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import iso_week, iso_week_start, iso_year, weekday_name
 from tillroll.functions.numeric import growth_pct, ratio, sum0
 from tillroll.operators.cleaning import lines_sql
-from tillroll.operators.stats import product_keys
+from tillroll.operators.stats import materialize, product_stats
 
 
 def _dated(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def weekly_sales_growth_by_year(lines: DataFrame) -> DataFrame:
 
 def weekly_sales_growth_filled(lines: DataFrame) -> DataFrame:
     """Revenue over a continuous calendar of ISO weeks; weeks without sales are 0."""
-    weekly = _dated(lines).groupBy(*_year_week()).agg(sum0("line_total").alias("revenue"))
+    weekly = materialize(_dated(lines).groupBy(*_year_week()).agg(sum0("line_total").alias("revenue")))
     # The calendar spans the first to the last week present; it is generated
     # from the (small) weekly series, one row per week.
     monday = iso_week_start(F.col("iso_year"), F.col("iso_week"))
@@ -127,15 +127,20 @@ def average_sale_value(lines: DataFrame) -> DataFrame:
 
 
 def sales_totals(lines: DataFrame) -> DataFrame:
-    """Whole-table totals every per-product and per-week result adds up to."""
-    products = product_keys(lines).where(F.col("product").isNotNull()).select(F.count(F.lit(1))).scalar()
-    return lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count("invoice_date").alias("dated_lines"),
-        sum0("line_total").alias("revenue"),
-        sum0("units").alias("units"),
-        sum0("line_profit").alias("profit"),
-    ).withColumn("products", products)
+    """Whole-table totals every per-product and per-week result adds up to.
+
+    One pass: the per-product statistics already hold every total, and the
+    number of products is their count.
+    """
+    stats = product_stats(lines, names=["lines", "dated_lines", "revenue", "units", "profit"])
+    return stats.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum("dated_lines"), F.lit(0)).cast("long").alias("dated_lines"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum("profit"), F.lit(0)).cast("long").alias("profit"),
+        F.count("product").alias("products"),
+    )
 
 
 def late_arrivals(lines: DataFrame) -> DataFrame:

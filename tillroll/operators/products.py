@@ -16,7 +16,7 @@ from tillroll.functions.numeric import growth_pct, ratio, round2, truncate_to_lo
 from tillroll.operators.ranking import rank_rows, top_n
 from tillroll.functions.text import fold_product
 from tillroll.operators.cleaning import lines_sql
-from tillroll.operators.stats import fold_keys, product_keys, product_rollup, product_stats
+from tillroll.operators.stats import fold_keys, materialize, product_keys, product_rollup, product_stats
 
 
 def _margin(avg_top: str, avg_base: str, divide_by: str) -> F.Column:
@@ -119,7 +119,7 @@ def product_summary(lines: DataFrame) -> DataFrame:
 
 def revenue_share_by_product(lines: DataFrame) -> DataFrame:
     """Each product's share of total revenue in percent (unrounded)."""
-    stats = product_stats(lines, names=["revenue"])
+    stats = materialize(product_stats(lines, names=["revenue"]))
     total = stats.select(F.sum("revenue")).scalar()
     return stats.select("product", "revenue", ratio(F.col("revenue") * F.lit(100.0), total).alias("share_pct"))
 
@@ -135,7 +135,8 @@ def abc_classification(lines: DataFrame) -> DataFrame:
     stats = product_stats(lines.where(F.col("product").isNotNull()), names=["revenue"])
     stats = stats.where(F.col("product").isNotNull())
     ranked = rank_rows(stats, [F.col("revenue").desc(), F.col("product").asc()], running=["revenue"])
-    total = stats.select(F.sum("revenue")).scalar()
+    # The last running sum is the total; read from the numbered copy.
+    total = ranked.select(F.max("running_revenue")).scalar()
     cum_share = ratio("running_revenue", total)
     klass = (
         F.when(cum_share.isNull(), F.lit("C"))

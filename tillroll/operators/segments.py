@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import iso_week, iso_year
 from tillroll.functions.numeric import ratio, round2
 from tillroll.operators.cleaning import lines_sql
-from tillroll.operators.stats import product_stats
+from tillroll.operators.stats import materialize, product_stats
 
 # The shop's two clothing segments.  They overlap on purpose: a dress
 # ("vestido") is lower-body clothing and is not excluded from upper-body
@@ -103,7 +103,7 @@ def segment_comparison_by_rules(lines: DataFrame, rules: DataFrame) -> DataFrame
     include names is "all products" minus its excluded ones, so no product
     is ever paired with every segment.
     """
-    stats = product_stats(lines).select("product", *_SUMS)
+    stats = materialize(product_stats(lines).select("product", *_SUMS))
     rules = rules.select("segment", "rule", "product").distinct()
     includes = rules.where(F.col("rule") == "include").select("segment", "product")
     excludes = rules.where(F.col("rule") == "exclude").select("segment", "product")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import fold_product
+from tillroll.session import shared_dir
 
 
 def line_measures() -> dict[str, Column]:
@@ -35,9 +36,21 @@ def line_measures() -> dict[str, Column]:
         "price_n": F.col("unit_price").isNotNull().cast("long"),
         "cost_sum": F.col("unit_cost"),
         "cost_n": F.col("unit_cost").isNotNull().cast("long"),
+        "dated_lines": F.col("invoice_date").isNotNull().cast("long"),
     }
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint a small intermediate result that feeds several branches.
+
+    Without it each branch would re-run the scan, dedupe and aggregation
+    below it; with it they all read one copy in the shared checkpoint
+    folder, which also survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fold_keys(df: DataFrame, column: str = "product") -> DataFrame:
     """Replace a product column of an aggregate by its folded name."""
     return df.withColumn(column, fold_product(column))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import deliveries, invoices, periods, products, segments
 from tillroll.operators.cleaning import clean_lines, prepare_lines, write_clean_lines
-from tillroll.operators.stats import product_stats
+from tillroll.operators.stats import materialize, product_stats
 from tillroll.plans import merge, report
 from tillroll.plans.publish import publish, read_published
 from tillroll.session import fresh_work_path
@@ -280,7 +280,7 @@ def dashboard_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the nine dashboard widgets, each widget written as a JSON-lines dataset."""
     out = fresh_work_path(spark, "dashboard_records")
     lines = _lines(spark, tables_dir)
-    results = report.report_results(product_stats(lines), report.calendar_stats(lines))
+    results = report.report_results(materialize(product_stats(lines)), materialize(report.calendar_stats(lines)))
     records = report.dashboard_records(results)
     publish(records, f"{out}/all_records")
     stored = read_published(spark, f"{out}/all_records")
