@@ -22,8 +22,6 @@ within bounds, so the growing target is scanned but never shuffled.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +58,11 @@ def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return spark.read.parquet(*paths) if paths else None
 
 
-def _step_name(first: dt.datetime, last: dt.datetime) -> str:
-    fmt = "%Y%m%dT%H%M%S%f"
-    return f"step-{first.strftime(fmt)}-{last.strftime(fmt)}"
+def _step_name(lo: int | None, hi: int | None) -> str:
+    # Zero-padded epoch seconds sort in landing order; open ends sort first/last.
+    low = "0" * 12 if lo is None else f"{lo + 1:012d}"
+    high = "9" * 12 if hi is None else f"{hi:012d}"
+    return f"step-{low}-{high}"
 
 
 def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str, step: str) -> str:
@@ -88,22 +88,38 @@ def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str, step:
     return publish(new_rows, step_dir)
 
 
+def step_edges(raw: DataFrame, steps: int) -> list[tuple[int | None, int | None]]:
+    """Landing-time ranges (epoch seconds, lower bound exclusive) of about ``steps`` steps.
+
+    Edges come from approximate quantiles of the landing time, so only
+    ``steps`` numbers reach the driver however many batches there are.
+    Every range holds whole batches: a landing time never spans two steps.
+    """
+    secs = F.col("file_ts").cast("long")
+    qs = [i / steps for i in range(1, steps)]
+    row = raw.agg(F.min(secs).alias("lo"), F.percentile_approx(secs, qs, 10_000).alias("cuts")).first()
+    if row is None or row["lo"] is None:
+        return []
+    cuts = sorted(set(row["cuts"] or []))
+    bounds = [None, *cuts, None]
+    return list(zip(bounds[:-1], bounds[1:]))
+
+
 def merge_arrivals(spark: SparkSession, raw: DataFrame, target_dir: str, steps: int = 8) -> DataFrame:
     """Merge all batches of ``raw`` in landing-time order, in about ``steps`` steps.
 
     Returns the merged target.  Running it again, or after a stop, leaves
     the target as an uninterrupted run would.
     """
-    # The schedule is the list of landing times: one value per delivered
-    # file batch, metadata whose size follows the calendar, not the data.
-    times = [r[0] for r in raw.select("file_ts").distinct().orderBy("file_ts").collect()]
-    if times:
-        size = max(1, -(-len(times) // steps))
-        for i in range(0, len(times), size):
-            chunk = times[i : i + size]
-            lo, hi = chunk[0], chunk[-1]
-            batch = raw.where((F.col("file_ts") >= F.lit(lo)) & (F.col("file_ts") <= F.lit(hi)))
-            merge_step(spark, batch, target_dir, _step_name(lo, hi))
+    secs = F.col("file_ts").cast("long")
+    for lo, hi in step_edges(raw, steps):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (secs > lo)
+        if hi is not None:
+            cond = cond & (secs <= hi)
+        batch = raw.where(cond)
+        merge_step(spark, batch, target_dir, _step_name(lo, hi))
     target = read_target(spark, target_dir)
     if target is None:
         return spark.createDataFrame([], clean_lines(raw.limit(0)).schema)
