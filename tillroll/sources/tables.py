@@ -22,9 +22,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw invoice lines, cast to the declared schema."""
-    df = read_table(spark, tables_dir, "invoice_lines")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in INVOICE_LINES.fields])
+    """The raw invoice lines, read with the declared schema (no inference)."""
+    return spark.read.schema(INVOICE_LINES).parquet(table_path(tables_dir, "invoice_lines"))
 
 
 def read_segment_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +36,8 @@ def read_sales_csv(spark: SparkSession, path: str, infer_schema: bool = False) -
 
     Either header vocabulary is accepted (English or the Spanish one of the
     shop's exports) and renamed to the English names.  Fields keep their
-    spaces.  With the default declared schema, amounts are read as 64-bit
+    spaces; quoted fields follow RFC 4180 (``""`` for a quote, line breaks
+    allowed).  With the default declared schema, amounts are read as 64-bit
     integers; ``infer_schema=True`` lets Spark guess the types instead
     (it picks 32-bit integers, which are widened to long here).
     """
@@ -46,6 +46,10 @@ def read_sales_csv(spark: SparkSession, path: str, infer_schema: bool = False) -
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        # Quoted fields may hold commas, doubled quotes and line breaks.
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
     )
     df = reader.option("inferSchema", infer_schema).csv(path)
     rename = dict(zip(SPANISH_HEADER, ENGLISH_HEADER))
