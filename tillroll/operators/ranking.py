@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.operators.stats import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id = partition index << 33 | position
 
@@ -38,20 +38,17 @@ def rank_rows(
     of that column over this row and all rows before it.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
-    numbered = (
-        ranged.withColumn("_rid", rid)
-        .withColumns(
+    numbered = materialize(
+        ranged.withColumn("_rid", rid).withColumns(
             {
                 "_part": F.shiftright(F.col("_rid"), _POS_BITS),
                 "_pos": F.col("_rid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
             }
         )
-        .checkpoint(eager=True)
     )
     per_part = numbered.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in running]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,12 @@ def materialize(df: DataFrame) -> DataFrame:
     folder, which also survives the loss of an executor.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached while the checkpoint is written, so the files are written from
+    # the computed rows instead of running the last stage a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return fixed
 
 
 def fold_keys(df: DataFrame, column: str = "product") -> DataFrame:
