@@ -236,3 +236,5 @@ LATE_ARRIVALS_SQL = _L + f"""SELECT iso_year, iso_week, count(*) AS lines, count
   CAST(coalesce(sum(line_total) FILTER (WHERE delay > 7), 0) AS BIGINT) AS late_revenue, CAST(max(delay) AS INTEGER) AS max_delay_days
 FROM (SELECT *, {_YW}, datediff('day', invoice_date, CAST(timezone('UTC', file_ts) AS DATE)) AS delay
       FROM lines WHERE invoice_date IS NOT NULL) GROUP BY iso_year, iso_week"""
+WEEKLY_REVENUE_SQL = _L + f"""SELECT {_YW}, count(*) AS lines, {_SUM.format('line_total')} AS revenue
+FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL"""

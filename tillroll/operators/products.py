@@ -425,3 +425,5 @@ PRODUCT_SPELLING_VARIANTS_SQL = _L + """SELECT product, count(*) AS spellings, C
   arg_min(raw_product, (-n, raw_product)) AS top_spelling, CAST(max(n) AS DOUBLE) / sum(n) AS top_share
 FROM (SELECT product, raw_product, count(*) AS n FROM lines WHERE raw_product IS NOT NULL GROUP BY ALL)
 GROUP BY product"""
+UNITS_LINES_REVENUE_BY_PRODUCT_SQL = _L + f"""SELECT product, count(*) AS lines, {_SUM.format('units')} AS units, {_SUM.format('line_total')} AS revenue
+FROM lines GROUP BY product"""

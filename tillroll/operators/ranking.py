@@ -37,10 +37,11 @@ def rank_rows(
     For every column in ``running`` a ``running_<col>`` column holds the sum
     of that column over this row and all rows before it.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the ranges and may
+    # coalesce neighbours; a task then holds contiguous ranges, still in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
     numbered = materialize(
         ranged.withColumn("_rid", rid).withColumns(

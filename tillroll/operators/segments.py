@@ -36,9 +36,9 @@ def clothing_segments() -> dict[str, Column]:
 _SUMS = ("lines", "units", "revenue", "profit", "cost_total", "price_sum", "price_n", "cost_sum", "cost_n")
 
 
-def _measures(prefix: str, row_totals: bool) -> list[Column]:
+def _measures(row_totals: bool) -> list[Column]:
     def c(name: str) -> Column:
-        return F.col(f"{prefix}{name}")
+        return F.col(name)
 
     avg_cost = ratio(c("cost_sum"), c("cost_n"))
     avg_price = ratio(c("price_sum"), c("price_n"))
@@ -58,7 +58,7 @@ def _measures(prefix: str, row_totals: bool) -> list[Column]:
     ]
 
 
-def segment_measures(stats: DataFrame, segments: dict[str, Column], row_totals: bool = False, with_lines: bool = False) -> DataFrame:
+def segment_measures(stats: DataFrame, segments: dict[str, Column], row_totals: bool = False) -> DataFrame:
     """Five segment measures from per-product statistics, one row per segment, in the given order.
 
     Every segment yields a row, also an empty one (means are NULL there).
@@ -76,10 +76,7 @@ def segment_measures(stats: DataFrame, segments: dict[str, Column], row_totals:
         for i, label in enumerate(labels)
     ]
     long = sums.select(F.inline(F.array(*rows)))
-    cols = [F.col("segment")]
-    if with_lines:
-        cols.append(F.col("lines"))
-    return long.orderBy("pos").select(*cols, *_measures("", row_totals))
+    return long.orderBy("pos").select("segment", *_measures(row_totals))
 
 
 def segment_comparison(lines: DataFrame, row_totals: bool = False) -> DataFrame:
@@ -133,7 +130,7 @@ def segment_comparison_by_rules(lines: DataFrame, rules: DataFrame) -> DataFrame
             for s in _SUMS
         ],
     )
-    return resolved.select("segment", "lines", *_measures("", row_totals=False))
+    return resolved.select("segment", "lines", *_measures(row_totals=False))
 
 
 def segment_weekly_revenue(lines: DataFrame) -> DataFrame:

@@ -236,3 +236,34 @@ def publish_dashboard_records(records: DataFrame, out_dir: str) -> None:
     for widget, name in WIDGET_NAMES.items():
         part = records.where(F.col("widget") == widget).orderBy("position").select("record")
         publish(part, f"{out_dir.rstrip('/')}/{widget}_{name}", fmt="text")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over ``invoice_lines`` for the long table, built from the
+# reference statements of the nine sections.
+
+
+def _section(section: str, label: str, metric: str, value: str, sql: str) -> str:
+    return f"SELECT '{section}' AS section, {label} AS label, '{metric}' AS metric, {value} AS value FROM ({sql})"
+
+
+def _long_table_sql() -> str:
+    from tillroll.operators import periods, products, segments
+
+    parts = [
+        _section("product_catalog", "product", "product", "CAST(NULL AS DOUBLE)", products.PRODUCT_CATALOG_SQL),
+        _section("units_by_product", "product", "units", "CAST(units AS DOUBLE)", products.UNITS_BY_PRODUCT_SQL),
+        _section("margin_by_product", "product", "margin_pct", "CAST(margin_pct AS DOUBLE)", products.MARGIN_BY_PRODUCT_SQL),
+        _section("weekly_sales_growth", "CAST(iso_week AS VARCHAR)", "revenue", "CAST(revenue AS DOUBLE)", periods.WEEKLY_SALES_GROWTH_SQL),
+        _section("weekly_sales_growth", "CAST(iso_week AS VARCHAR)", "growth_pct", "growth_pct", periods.WEEKLY_SALES_GROWTH_SQL),
+        _section("average_sale_value", "CAST(NULL AS VARCHAR)", "avg_sale_value", "avg_sale_value", periods.AVERAGE_SALE_VALUE_SQL),
+        _section("sales_by_weekday", "weekday", "sales_count", "CAST(sales_count AS DOUBLE)", periods.SALES_BY_WEEKDAY_SQL),
+        _section("profit_by_product", "product", "profit", "CAST(profit AS DOUBLE)", products.PROFIT_BY_PRODUCT_SQL),
+        _section("net_sales_by_product", "product", "net_sales", "CAST(net_sales AS DOUBLE)", products.NET_SALES_BY_PRODUCT_SQL),
+    ]
+    for metric in ("total_cost", "net_sales", "profit", "avg_cost", "avg_price"):
+        parts.append(_section("segment_comparison", "segment", metric, metric, segments.SEGMENT_COMPARISON_SQL))
+    return "\nUNION ALL\n".join(parts)
+
+
+SALES_REPORT_SQL = _long_table_sql()
