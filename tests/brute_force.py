@@ -251,3 +251,26 @@ def csv_outcomes(raw: pd.DataFrame) -> pd.DataFrame:
                 rec.update({c: None if vals[c] is None else int(vals[c].strip()) for c in ("unit_price", "unit_cost", "units")})
         out.append(rec)
     return pd.DataFrame(out)
+
+
+def upload_report(raw: pd.DataFrame) -> pd.DataFrame:
+    outcomes = csv_outcomes(raw)
+    rows = []
+    for f, g in raw.groupby("source_file"):
+        uploads = int((g.line_no == 1).sum())
+        first = g[g.line_no == 1]["line"]
+        rec = dict(source_file=f, uploads=uploads, vocabulary=None, standard_order=None, bom=None)
+        if len(first):
+            line = first.iloc[0]
+            t = line[:-1] if line.endswith("\r") else line
+            t = t[1:] if t.startswith("\ufeff") else t
+            names = next(csv.reader([t]))
+            rec["vocabulary"] = "english" if sorted(names) == sorted(ENGLISH) else "spanish"
+            rec["standard_order"] = names in (ENGLISH, SPANISH)
+            rec["bom"] = line.startswith("\ufeff")
+        o = outcomes[outcomes.source_file == f] if len(outcomes) else outcomes
+        rec["data_lines"] = len(o)
+        rec["valid_lines"] = int(o["reason"].isna().sum()) if len(o) else 0
+        rec["quarantined_lines"] = rec["data_lines"] - rec["valid_lines"]
+        rows.append(rec)
+    return pd.DataFrame(rows)

@@ -106,3 +106,9 @@ def test_csv_validation(spark, tables):
         ["source_file", "line_no"],
         ["invoice_id", "product", "invoice_date", "unit_price", "unit_cost", "units"],
     )
+
+
+def test_upload_file_report(spark, tables):
+    raw = pd.read_parquet(f"{tables}/invoice_csv_lines.parquet")
+    got = to_pandas(jobs.upload_file_report(spark, tables))
+    assert_same_rows(got, bf.upload_report(raw), ["source_file"])

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tillroll.operators import cleaning, deliveries, invoices, periods, products, segments
-from tillroll.plans import jobs
+from tillroll.plans import jobs, report
 
 CASES = {
     "clean_invoice_lines": (jobs.clean_invoice_lines, cleaning.CLEAN_INVOICE_LINES_SQL),
@@ -59,6 +59,7 @@ CASES = {
     "invoice_summary": (jobs.invoice_summary, invoices.INVOICE_SUMMARY_SQL),
     "average_invoice_value": (jobs.average_invoice_value, invoices.AVERAGE_INVOICE_VALUE_SQL),
     "reversal_pairs": (jobs.reversal_pairs, invoices.REVERSAL_PAIRS_SQL),
+    "sales_report": (jobs.sales_report, report.SALES_REPORT_SQL),
 }
 
 
