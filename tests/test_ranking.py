@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import rank_rows, top_n
 
 
-def test_rank_rows_with_ties_nulls_and_running_sums(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_rank_rows_with_ties_nulls_and_running_sums(spark, single_task_rows):
     rnd = random.Random(7)
     names = [None] + [f"p{i:04d}" for i in range(3000)]
     rows = [(n, rnd.randint(0, 50)) for n in names]
     df = spark.createDataFrame(rows, "product string, units long").repartition(7)
-    got = rank_rows(df, [F.col("units").desc(), F.col("product").asc_nulls_last()], running=["units"], partitions=6)
+    got = rank_rows(
+        df,
+        [F.col("units").desc(), F.col("product").asc_nulls_last()],
+        running=["units"],
+        partitions=6,
+        single_task_rows=single_task_rows,
+    )
     got = sorted(got.collect(), key=lambda r: r["rank"])
     want = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
     assert [(r["product"], r["units"]) for r in got] == want

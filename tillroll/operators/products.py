@@ -133,10 +133,9 @@ def abc_classification(lines: DataFrame) -> DataFrame:
     Lines without a product are left out.
     """
     stats = product_stats(lines.where(F.col("product").isNotNull()), names=["revenue"])
-    stats = stats.where(F.col("product").isNotNull())
+    stats = materialize(stats.where(F.col("product").isNotNull()))
     ranked = rank_rows(stats, [F.col("revenue").desc(), F.col("product").asc()], running=["revenue"])
-    # The last running sum is the total; read from the numbered copy.
-    total = ranked.select(F.max("running_revenue")).scalar()
+    total = stats.select(F.sum("revenue")).scalar()
     cum_share = ratio("running_revenue", total)
     klass = (
         F.when(cum_share.isNull(), F.lit("C"))

@@ -17,12 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import fold_product
-from tillroll.session import shared_dir
+from tillroll.session import fresh_work_path
 
 
 def line_measures() -> dict[str, Column]:
@@ -42,19 +41,16 @@ def line_measures() -> dict[str, Column]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint a small intermediate result that feeds several branches.
+    """Write a small intermediate result that feeds several branches, and read it back.
 
     Without it each branch would re-run the scan, dedupe and aggregation
-    below it; with it they all read one copy in the shared checkpoint
-    folder, which also survives the loss of an executor.
+    below it; with it they all read one copy, written as a table in the
+    shared checkpoint folder (one job, lineage cut, readable after the loss
+    of any executor).
     """
-    shared_dir(df.sparkSession)
-    # Cached while the checkpoint is written, so the files are written from
-    # the computed rows instead of running the last stage a second time.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return fixed
+    path = fresh_work_path(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def fold_keys(df: DataFrame, column: str = "product") -> DataFrame:
