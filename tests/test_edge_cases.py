@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import to_pandas
+from helpers import to_pandas
 from tillroll.functions.numeric import round2
 from tillroll.functions.text import fold_text
 from tillroll.operators import periods, products, segments

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 import brute_force as bf
-from conftest import assert_same_rows, to_pandas
+from helpers import assert_same_rows, to_pandas
 from tillroll.plans import jobs
 
 TABLES = ["sf001", "odd"]

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import to_pandas
+from helpers import to_pandas
 from tillroll.operators.cleaning import clean_lines, prepare_lines
 from tillroll.operators.stats import product_stats
 from tillroll.plans import merge, report
