@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio, sum0
+from tillroll.functions.text import fold_product
 from tillroll.operators.cleaning import lines_sql
-from tillroll.operators.stats import fold_keys
 
 
 def _reversal() -> F.Column:
@@ -24,22 +24,21 @@ def _original() -> F.Column:
 
 
 def invoice_summary(lines: DataFrame) -> DataFrame:
-    """Per invoice: lines, distinct cleaned products, units, revenue and reversal lines."""
-    with_id = lines.where(F.col("invoice_id").isNotNull())
-    per_spelling = with_id.groupBy("invoice_id", "product").agg(
+    """Per invoice: lines, distinct cleaned products, units, revenue and reversal lines.
+
+    Keys here are nearly unique per line, so grouping by raw spelling first
+    would not shrink the data; the name is folded per line instead (the
+    Arrow UDF folds each batch's distinct names once).  ``countDistinct``
+    plans as a two-level aggregate ((invoice, product), then invoice), each
+    level combining map-side, so a huge invoice is safe.
+    """
+    with_id = lines.where(F.col("invoice_id").isNotNull()).withColumn("product", fold_product("product"))
+    return with_id.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("units").alias("units"),
-        F.sum("line_total").alias("revenue"),
-        F.count(F.when(_reversal(), F.lit(1))).alias("reversal_lines"),
-    )
-    # countDistinct plans as a two-level aggregate ((invoice, product) then
-    # invoice), each with a map-side partial step, so a huge invoice is safe.
-    return fold_keys(per_spelling).groupBy("invoice_id").agg(
-        F.sum("lines").cast("long").alias("lines"),
         F.countDistinct("product").alias("products"),
         sum0("units").alias("units"),
-        sum0("revenue").alias("revenue"),
-        F.sum("reversal_lines").cast("long").alias("reversal_lines"),
+        sum0("line_total").alias("revenue"),
+        F.count(F.when(_reversal(), F.lit(1))).alias("reversal_lines"),
     )
 
 
@@ -67,13 +66,11 @@ def reversal_pairs(lines: DataFrame) -> DataFrame:
         & F.col("raw_units").isNotNull()
     )
     key = ["invoice_id", "product", F.col("invoice_date").alias("date"), F.col("unit_price").alias("price"), "units"]
-    per_spelling = complete.groupBy(*key).agg(
+    # Keys are nearly unique per line: fold per line, then one aggregate.
+    per_key = complete.withColumn("product", fold_product("product")).groupBy(*key).agg(
         F.count(F.when(_original(), F.lit(1))).alias("originals"),
         F.count(F.when(_reversal(), F.lit(1))).alias("reversals"),
     )
-    per_key = fold_keys(per_spelling).groupBy("invoice_id", "product", "date", "price", "units").agg(
-        F.sum("originals").cast("long").alias("originals"), F.sum("reversals").cast("long").alias("reversals")
-    )
     return per_key.where(F.col("reversals") > 0)
 
 
