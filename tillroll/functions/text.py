@@ -45,7 +45,8 @@ def _make_fold_udf():
     # Built inside a factory so the function is pickled by value and
     # executors do not need this package installed.
     cache: dict[str, str] = {}
-    cache_limit = 500_000
+    # Bounded so a task's cache stays in the tens of megabytes.
+    cache_limit = 100_000
 
     def fold_series(names: pd.Series) -> pd.Series:
         present = names.dropna()

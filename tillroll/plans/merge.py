@@ -122,5 +122,5 @@ def merge_arrivals(spark: SparkSession, raw: DataFrame, target_dir: str, steps:
         merge_step(spark, batch, target_dir, _step_name(lo, hi))
     target = read_target(spark, target_dir)
     if target is None:
-        return spark.createDataFrame([], clean_lines(raw.limit(0)).schema)
+        return spark.createDataFrame([], clean_lines(raw).schema)
     return target

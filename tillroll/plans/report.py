@@ -155,6 +155,8 @@ def dashboard_records(results: dict[str, DataFrame]) -> DataFrame:
     Field names are the ones the shop's dashboard expects.
     """
     products = results["product_catalog"]
+    # The product-list widget takes the whole catalogue as one list: one
+    # group whose size is the number of products, not of lines.
     by_name = F.array_sort(F.collect_list(F.struct(F.col("product").isNull().alias("missing"), F.col("product").alias("p"))))
     w1 = products.agg(F.transform(by_name, lambda s: s["p"]).alias("names")).select(
         F.lit(1).alias("widget"), F.lit(1).cast("long").alias("position"), _json(F.col("names").alias("Lista productos")).alias("record")
