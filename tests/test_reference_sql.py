@@ -60,6 +60,8 @@ CASES = {
     "average_invoice_value": (jobs.average_invoice_value, invoices.AVERAGE_INVOICE_VALUE_SQL),
     "reversal_pairs": (jobs.reversal_pairs, invoices.REVERSAL_PAIRS_SQL),
     "sales_report": (jobs.sales_report, report.SALES_REPORT_SQL),
+    "basket_size_distribution": (jobs.basket_size_distribution, invoices.BASKET_SIZE_DISTRIBUTION_SQL),
+    "price_history_by_product": (jobs.price_history_by_product, products.PRICE_HISTORY_BY_PRODUCT_SQL),
 }
 
 

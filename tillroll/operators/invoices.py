@@ -74,6 +74,21 @@ def reversal_pairs(lines: DataFrame) -> DataFrame:
     return per_key.where(F.col("reversals") > 0)
 
 
+def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Invoices by number of lines, with their average amount.
+
+    Shows how large baskets are.  Lines without an invoice number are left
+    out; amounts are the cleaned line totals.
+    """
+    per_invoice = lines.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("lines"), sum0("line_total").alias("revenue")
+    )
+    return per_invoice.groupBy("lines").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        (F.sum("revenue").cast("double") / F.count(F.lit(1))).alias("avg_revenue"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over ``invoice_lines`` stating what the functions above return.
 
@@ -93,3 +108,7 @@ REVERSAL_PAIRS_SQL = _L + """SELECT * FROM (
   FROM lines
   WHERE invoice_id IS NOT NULL AND product IS NOT NULL AND invoice_date IS NOT NULL AND raw_unit_price IS NOT NULL AND raw_units IS NOT NULL
   GROUP BY ALL) WHERE reversals > 0"""
+BASKET_SIZE_DISTRIBUTION_SQL = _L + """SELECT lines, count(*) AS invoices, CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_revenue
+FROM (SELECT invoice_id, count(*) AS lines, CAST(coalesce(sum(line_total), 0) AS BIGINT) AS revenue
+      FROM lines WHERE invoice_id IS NOT NULL GROUP BY invoice_id)
+GROUP BY lines"""

@@ -336,6 +336,32 @@ def approx_invoices_by_product(lines: DataFrame, lg_config_k: int = 12) -> DataF
     return per_product.select("product", F.hll_sketch_estimate("sketch").alias("invoices"), "lines")
 
 
+def price_history_by_product(lines: DataFrame) -> DataFrame:
+    """Lowest, highest and average selling price per product and calendar month.
+
+    Spots price changes and discounts.  Lines without a sale date or price
+    are left out; min and max merge across spellings like the sums do.
+    """
+    priced = lines.where(F.col("invoice_date").isNotNull() & F.col("unit_price").isNotNull())
+    month = [F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")]
+    per_spelling = priced.groupBy("product", *month).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
+        F.sum("unit_price").alias("price_sum"),
+    )
+    per_product = fold_keys(per_spelling).groupBy("product", "year", "month").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("price_sum").alias("price_sum"),
+    )
+    return per_product.select(
+        "product", "year", "month", "lines", "min_price", "max_price",
+        (F.col("price_sum").cast("double") / F.col("lines")).alias("avg_price"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the ``invoice_lines`` table stating what the
 # functions above return; tests compare the two.
@@ -426,3 +452,6 @@ FROM (SELECT product, raw_product, count(*) AS n FROM lines WHERE raw_product IS
 GROUP BY product"""
 UNITS_LINES_REVENUE_BY_PRODUCT_SQL = _L + f"""SELECT product, count(*) AS lines, {_SUM.format('units')} AS units, {_SUM.format('line_total')} AS revenue
 FROM lines GROUP BY product"""
+PRICE_HISTORY_BY_PRODUCT_SQL = _L + """SELECT product, CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoice_date) AS INTEGER) AS month,
+  count(*) AS lines, min(unit_price) AS min_price, max(unit_price) AS max_price, CAST(sum(unit_price) AS DOUBLE) / count(*) AS avg_price
+FROM lines WHERE invoice_date IS NOT NULL AND unit_price IS NOT NULL GROUP BY ALL"""

@@ -317,3 +317,11 @@ def upload_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sale_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.sale_value_quantiles(_lines(spark, tables_dir))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoices.basket_size_distribution(_lines(spark, tables_dir))
+
+
+def price_history_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.price_history_by_product(_lines(spark, tables_dir))
