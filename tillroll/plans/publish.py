@@ -16,6 +16,7 @@ A dataset lives in its own folder.  Each write goes to a new
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,19 @@ def publish(df: DataFrame, dataset_dir: str, fmt: str = "parquet") -> str:
     return completed_attempt(spark, dataset_dir)
 
 
+def publish_all(datasets: dict[str, DataFrame], fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
+    """Publish independent datasets (folder -> DataFrame), several at a time.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler run small writes side by side instead of one after another.
+    """
+    if not datasets:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(datasets)))) as pool:
+        futures = {folder: pool.submit(publish, df, folder, fmt) for folder, df in datasets.items()}
+        return {folder: f.result() for folder, f in futures.items()}
+
+
 def read_published(spark: SparkSession, dataset_dir: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read the complete attempt of a dataset; fails if there is none."""
     path = completed_attempt(spark, dataset_dir)

@@ -30,7 +30,7 @@ from tillroll.operators.products import margin_from_stats, rank_profit, rank_uni
 from tillroll.operators.ranking import rank_rows
 from tillroll.operators.segments import clothing_segments, segment_measures
 from tillroll.operators.stats import product_stats
-from tillroll.plans.publish import completed_attempt, publish, read_published
+from tillroll.plans.publish import completed_attempt, publish, publish_all, read_published
 
 SECTIONS = (
     "product_catalog",
@@ -127,8 +127,7 @@ def publish_report(
     calendar = calendar_stats(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         results = report_results(products, calendar)
-        for name in chosen:
-            publish(results[name], f"{out_dir}/{name}")
+        publish_all({f"{out_dir}/{name}": results[name] for name in chosen})
     finally:
         products.unpersist()
         calendar.unpersist()

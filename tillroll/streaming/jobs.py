@@ -30,7 +30,7 @@ from tillroll.functions.numeric import sum0
 from tillroll.operators.cleaning import prepare_lines
 from tillroll.operators.stats import fold_keys, product_stats
 from tillroll.plans import report
-from tillroll.plans.publish import completed_attempt, publish, read_published
+from tillroll.plans.publish import completed_attempt, publish, publish_all, read_published
 from tillroll.sources import csv_upload
 from tillroll.streaming.sources import csv_line_stream, invoice_line_stream
 
@@ -186,14 +186,18 @@ def sales_report(
             calendar = calendar.groupBy("iso_week", "weekday").agg(
                 F.sum("lines").cast("long").alias("lines"), F.sum("revenue").cast("long").alias("revenue")
             )
-            publish(products, _epoch_dir(f"{out_dir}/product_stats", epoch))
-            publish(calendar, _epoch_dir(f"{out_dir}/calendar_stats", epoch))
+            publish_all(
+                {
+                    _epoch_dir(f"{out_dir}/product_stats", epoch): products,
+                    _epoch_dir(f"{out_dir}/calendar_stats", epoch): calendar,
+                }
+            )
             snap_p = read_published(spark, _epoch_dir(f"{out_dir}/product_stats", epoch))
             snap_c = read_published(spark, _epoch_dir(f"{out_dir}/calendar_stats", epoch))
             results = report.report_results(snap_p, snap_c)
-            for name in report.SECTIONS:
-                publish(results[name], f"{_epoch_dir(f'{out_dir}/results', epoch)}/{name}")
-            publish(report.long_table(results), _epoch_dir(f"{out_dir}/long_table", epoch))
+            sections = {f"{_epoch_dir(f'{out_dir}/results', epoch)}/{name}": results[name] for name in report.SECTIONS}
+            sections[_epoch_dir(f"{out_dir}/long_table", epoch)] = report.long_table(results)
+            publish_all(sections)
         finally:
             batch.unpersist()
 
