@@ -15,7 +15,7 @@ Sign policies (``negatives``):
 
 ``"abs"`` (default)
     Price and units become absolute values, so a reversal line counts as
-    a second sale; this is how the shop's original report behaves.
+    a second sale; this keeps the figures the shop has always reported.
 ``"drop"``
     Lines whose raw price or raw units is negative are removed first.
 ``"net"``

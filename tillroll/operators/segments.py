@@ -46,7 +46,7 @@ def _measures(row_totals: bool) -> list[Column]:
         total_cost = c("cost_total").cast("double")
         net_sales = c("revenue").cast("double")
     else:
-        # The shop's original figures: products of aggregates, in doubles.
+        # The shop's established figures: products of aggregates, in doubles.
         total_cost = avg_cost * c("units").cast("double")
         net_sales = c("price_sum").cast("double") * c("units").cast("double")
     return [
@@ -83,7 +83,7 @@ def segment_comparison(lines: DataFrame, row_totals: bool = False) -> DataFrame:
     """Upper- against lower-body clothing on five measures.
 
     By default ``total_cost`` is ``mean(cost) * sum(units)`` and ``net_sales``
-    is ``sum(price) * sum(units)``, as the shop's original report computed
+    is ``sum(price) * sum(units)``, as the shop's established report defines
     them; ``row_totals=True`` sums ``cost * units`` and ``price * units``
     line by line instead.
     """
