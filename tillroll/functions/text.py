@@ -67,15 +67,19 @@ def _make_fold_udf():
     return F.pandas_udf(fold_series, StringType())
 
 
-_FOLD_UDF = None
+_FOLD_UDFS: dict[int, object] = {}
 
 
 def fold_product(col: Column | str) -> Column:
     """Column expression folding a product name; NULL stays NULL."""
-    global _FOLD_UDF
-    if _FOLD_UDF is None:
-        _FOLD_UDF = _make_fold_udf()
-    return _FOLD_UDF(F.col(col) if isinstance(col, str) else col)
+    from pyspark import SparkContext
+
+    # One UDF object per SparkContext: it holds a handle into that context.
+    key = id(SparkContext._active_spark_context)
+    if key not in _FOLD_UDFS:
+        _FOLD_UDFS.clear()
+        _FOLD_UDFS[key] = _make_fold_udf()
+    return _FOLD_UDFS[key](F.col(col) if isinstance(col, str) else col)
 
 
 def strip_outer_whitespace(col: Column | str) -> Column:
