@@ -170,3 +170,20 @@ def test_results_do_not_depend_on_partitioning(spark, edge):
     a = to_pandas(products.product_summary(edge)).sort_values("product").reset_index(drop=True)
     b = to_pandas(products.product_summary(edge.repartition(5))).sort_values("product").reset_index(drop=True)
     assert a.equals(b)
+
+
+def test_options(spark, edge):
+    by_year = periods.weekly_sales_growth(edge, by_year=True).orderBy("iso_year", "iso_week").collect()
+    assert [(r["iso_year"], r["iso_week"]) for r in by_year][0] == (2022, 52)
+    custom = segments.segment_comparison(edge, segments={"dresses": F.col("product") == "vestido"}).collect()
+    assert [r["segment"] for r in custom] == ["dresses"] and custom[0]["avg_price"] == 80.0
+
+
+def test_json_records(spark):
+    import json
+
+    from tillroll.plans.publish import json_records
+
+    df = spark.createDataFrame([("a", 1), (None, 2)], "product string, units long")
+    got = [json.loads(r[0]) for r in json_records(df, {"product": "name", "units": "value"}).collect()]
+    assert got == [{"name": "a", "value": 1}, {"name": None, "value": 2}]

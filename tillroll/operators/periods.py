@@ -30,8 +30,14 @@ def with_growth(series: DataFrame, order: list[str], value: str, signed_infinity
     return series.withColumn("growth_pct", growth_pct(value, F.lag(value).over(w), signed_infinity))
 
 
-def weekly_sales_growth(lines: DataFrame) -> DataFrame:
-    """Revenue per ISO week number with the years merged, and growth over the previous week present."""
+def weekly_sales_growth(lines: DataFrame, by_year: bool = False) -> DataFrame:
+    """Revenue per ISO week number with the years merged, and growth over the previous week present.
+
+    ``by_year=True`` keys by ISO year and week instead (see
+    ``weekly_sales_growth_by_year``).
+    """
+    if by_year:
+        return weekly_sales_growth_by_year(lines)
     weekly = _dated(lines).groupBy(iso_week("invoice_date").alias("iso_week")).agg(sum0("line_total").alias("revenue"))
     return with_growth(weekly, ["iso_week"], "revenue")
 

@@ -79,15 +79,18 @@ def segment_measures(stats: DataFrame, segments: dict[str, Column], row_totals:
     return long.orderBy("pos").select("segment", *_measures(row_totals))
 
 
-def segment_comparison(lines: DataFrame, row_totals: bool = False) -> DataFrame:
+def segment_comparison(
+    lines: DataFrame, row_totals: bool = False, segments: dict[str, Column] | None = None
+) -> DataFrame:
     """Upper- against lower-body clothing on five measures.
 
     By default ``total_cost`` is ``mean(cost) * sum(units)`` and ``net_sales``
     is ``sum(price) * sum(units)``, as the shop's established report defines
     them; ``row_totals=True`` sums ``cost * units`` and ``price * units``
-    line by line instead.
+    line by line instead.  ``segments`` (label -> predicate over the cleaned
+    ``product``) compares other segments; they may overlap.
     """
-    return segment_measures(product_stats(lines), clothing_segments(), row_totals=row_totals)
+    return segment_measures(product_stats(lines), segments or clothing_segments(), row_totals=row_totals)
 
 
 def segment_comparison_by_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:

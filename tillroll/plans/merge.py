@@ -17,7 +17,11 @@ time is kept).  Each step is published restart-safely (see
 
 Presence is checked with a semi-join of the target's keys against the
 batch's keys; the batch side is broadcast only when its row count is
-within bounds, so the growing target is scanned but never shuffled.
+within bounds, so the growing target is never shuffled.  Steps are written
+sorted by key, and the target is read only within the batch's range of
+``source_file`` names: the filter reaches the Parquet scan, whose row-group
+statistics skip the rest (landing files are named by date, so a new batch
+touches a narrow range).
 """
 
 from __future__ import annotations
@@ -81,10 +85,13 @@ def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str, step:
     )
     target = read_target(spark, target_dir)
     if target is not None:
-        batch_keys = batch.select(*KEY).distinct()
-        present = join_lookup(target.select(*KEY), batch_keys, KEY, how="left_semi")
-        batch = batch.join(present, KEY, "left_anti")
-    new_rows = clean_lines(batch, dedupe=False).select(*CLEAN_COLUMNS)
+        span = batch.agg(F.min("source_file").alias("lo"), F.max("source_file").alias("hi")).first()
+        if span["lo"] is not None:
+            nearby = target.where(F.col("source_file").between(span["lo"], span["hi"])).select(*KEY)
+            batch_keys = batch.select(*KEY).distinct()
+            present = join_lookup(nearby, batch_keys, KEY, how="left_semi")
+            batch = batch.join(present, KEY, "left_anti")
+    new_rows = clean_lines(batch, dedupe=False).select(*CLEAN_COLUMNS).sortWithinPartitions(*KEY)
     return publish(new_rows, step_dir)
 
 

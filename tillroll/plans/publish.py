@@ -80,3 +80,15 @@ def read_published(spark: SparkSession, dataset_dir: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def json_records(df: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
+    """One JSON object per row (column ``record``), optionally renaming fields.
+
+    ``fields`` maps column -> field name; NULLs are written as ``null``.
+    """
+    from pyspark.sql import functions as F
+
+    names = fields or {c: c for c in df.columns}
+    record = F.to_json(F.struct(*[F.col(c).alias(n) for c, n in names.items()]), {"ignoreNullFields": "false"})
+    return df.select(record.alias("record"))

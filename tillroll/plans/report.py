@@ -113,14 +113,16 @@ def publish_report(
     raw_lines: DataFrame,
     out_dir: str,
     sections: Iterable[str] | None = None,
+    negatives: str = "abs",
 ) -> DataFrame:
     """Clean once, publish the chosen sections (all by default) and, once all
     nine are complete, the long table.  Returns the long table when it is
     published, else the long table of the sections published so far.
+    ``negatives`` is the sign policy of the cleaning (see ``prepare_lines``).
     """
     out_dir = out_dir.rstrip("/")
     chosen = list(sections) if sections is not None else list(SECTIONS)
-    publish(clean_lines(raw_lines), f"{out_dir}/clean_lines")
+    publish(clean_lines(raw_lines, negatives=negatives), f"{out_dir}/clean_lines")
     clean = read_published(spark, f"{out_dir}/clean_lines")
 
     products = product_stats(clean).persist(StorageLevel.MEMORY_AND_DISK)
