@@ -132,8 +132,9 @@ def abc_classification(lines: DataFrame) -> DataFrame:
     up to 80 % (and always the top product), B up to 95 %, C beyond.
     Lines without a product are left out.
     """
-    stats = product_stats(lines.where(F.col("product").isNotNull()), names=["revenue"])
-    stats = materialize(stats.where(F.col("product").isNotNull()))
+    # Filter on the raw name: a filter on the folded name would be pushed
+    # below the aggregation and fold every line.  Folding keeps non-NULLs.
+    stats = materialize(product_stats(lines.where(F.col("product").isNotNull()), names=["revenue"]))
     ranked = rank_rows(stats, [F.col("revenue").desc(), F.col("product").asc()], running=["revenue"])
     total = stats.select(F.sum("revenue")).scalar()
     cum_share = ratio("running_revenue", total)
@@ -149,7 +150,6 @@ def abc_classification(lines: DataFrame) -> DataFrame:
 def best_worst_sellers(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` best and ``n`` worst sellers by units (lines without a product left out)."""
     stats = product_stats(lines.where(F.col("product").isNotNull()), names=["units"])
-    stats = stats.where(F.col("product").isNotNull())
     best = top_n(stats, [F.col("units").desc(), F.col("product").asc()], n).withColumn("list", F.lit("best"))
     worst = top_n(stats, [F.col("units").asc(), F.col("product").asc()], n).withColumn("list", F.lit("worst"))
     return best.unionByName(worst).select("list", "rank", "product", "units")
@@ -277,7 +277,7 @@ def weekly_top_products(lines: DataFrame, n: int = 3) -> DataFrame:
         dated,
         keys=[iso_year("invoice_date").alias("iso_year"), iso_week("invoice_date").alias("iso_week")],
         names=["revenue"],
-    ).where(F.col("product").isNotNull())
+    )
     w = Window.partitionBy("iso_year", "iso_week").orderBy(F.col("revenue").desc(), F.col("product").asc())
     ranked = weekly.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= n)
     return ranked.select("iso_year", "iso_week", "rank", "product", "revenue")
