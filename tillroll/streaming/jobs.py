@@ -221,9 +221,11 @@ def csv_ingest(
     def sink(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            known = all_epochs(spark, f"{out_dir}/headers")
             headers = csv_upload.file_headers(batch)
             publish(headers, _epoch_dir(f"{out_dir}/headers", epoch))
+            # Stored headers are read only for files whose line 1 is not in this batch.
+            orphans = batch.select("source_file").distinct().join(headers, "source_file", "left_anti")
+            known = None if orphans.isEmpty() else all_epochs(spark, f"{out_dir}/headers")
             parsed = csv_upload.parse_upload_lines(batch, known_headers=known, dedupe=False)
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
             publish(csv_upload.valid_invoice_lines(parsed), _epoch_dir(f"{out_dir}/invoice_lines", epoch))
