@@ -91,3 +91,14 @@ def test_publish_skips_complete_dataset(spark):
     second = publish(spark.range(10), f"{base}/d")
     assert first == second
     assert read_published(spark, f"{base}/d").count() == 3
+
+
+def test_publish_all_writes_each_dataset_once(spark):
+    from tillroll.plans.publish import publish_all
+
+    base = tempfile.mkdtemp(prefix="publish-all-")
+    datasets = {f"{base}/d{i}": spark.range(i + 1) for i in range(6)}
+    first = publish_all(datasets)
+    again = publish_all({k: spark.range(100) for k in datasets})
+    assert first == again
+    assert [read_published(spark, k).count() for k in datasets] == [1, 2, 3, 4, 5, 6]
