@@ -22,7 +22,7 @@ from tillroll.llm.common import id_and_text, map_batches, tokenizer_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words whose ids a task remembers before it starts afresh; bounds memory only.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -130,7 +130,7 @@ def _text_encoder(path: str):
     beside_space = regex.compile(r"\s | \s").search
     known: dict[str, bytes] = {}
 
-    def learn(chunks: set[str]) -> None:
+    def learn(chunks: list[str]) -> None:
         split = {chunk: pieces(chunk) for chunk in chunks}
         words = {word: word.encode() for found in split.values() for word in found}
         # A word that is a token itself stays whole, whatever its merges would give.
@@ -139,14 +139,22 @@ def _text_encoder(path: str):
         ids.update(zip(new, replay_merges([words[word] for word in new], merges), strict=True))
         known.update((chunk, b"".join(map(ids.__getitem__, found))) for chunk, found in split.items())
 
+    def cut(text: str) -> list[str]:
+        # A space between two non-spaces always begins a new piece, so texts can be cut there.
+        if beside_space(text) or "\0" in text:
+            return pieces(text)
+        return text.replace(" ", "\0 ").split("\0")
+
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        # A space between two non-spaces always begins a new piece, so texts can be cut there.
-        split = [pieces(text) if beside_space(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else pieces(text) for text in texts]
-        if new := set().union(*split).difference(known):
-            learn(new)
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+        new: set[str] = set()
+        for text in texts:
+            new.update(chunk for chunk in cut(text) if chunk not in known)
+        chunks = list(new)
+        for at in range(0, len(chunks), 100_000):
+            learn(chunks[at : at + 100_000])
+        return [b"".join(map(known.__getitem__, cut(text))) for text in texts]
 
     return encode
 
@@ -170,7 +178,7 @@ def encode_documents(df: DataFrame, vocabulary: str | None = None, id_col: str =
 
         def work(batch):
             texts = batch.column("text").to_pylist()
-            ids = [x for at in range(0, len(texts), 10_000) for x in encode(texts[at : at + 10_000])]
+            ids = [x for at in range(0, len(texts), 4000) for x in encode(texts[at : at + 4000])]
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(list(map(len, texts)), pa.int64()), _as_lists(ids)], ["doc_id", "n_chars", "ids"]
             )

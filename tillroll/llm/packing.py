@@ -9,6 +9,8 @@ before it.  Only the last sequence can be short.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -18,29 +20,31 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import id_and_text, map_batches, tokenizer_file, written
 
 #: Words whose ids a task remembers before it starts afresh; bounds memory only.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 800_000
 
 
 def _word_encoder(path: str):
     """A function from texts to their token ids, as little-endian 32-bit numbers.
 
     The vocabulary ignores white space and never joins across it, so each
-    space-separated word is encoded once and its ids are reused.
+    space-separated word is encoded once and its ids are reused.  It also
+    ignores case, so ASCII letters are lowered first to meet fewer words.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+    known: dict[bytes, bytes] = {}
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
         new = list(set().union(*split).difference(known))
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
-            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+            for word, found in zip(part, tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False), strict=True):
                 known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
@@ -61,8 +65,8 @@ def tokenize_documents(df: DataFrame, vocabulary: str, end_id: int, id_col: str
 
         def work(batch):
             nonlocal start
-            texts = batch.column("text").to_pylist()
-            ids = [x + end for at in range(0, len(texts), 500) for x in encode(texts[at : at + 500])]
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            ids = [x + end for at in range(0, len(texts), 250) for x in encode(texts[at : at + 250])]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())

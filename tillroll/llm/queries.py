@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, language_id, license_scan, packing
+from tillroll.llm import byte_bpe, language_id, license_scan, ngram_join, packing, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,14 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda name: F.array_join(name, ",").alias(name)
     score = F.coalesce(1 - best / 100.0, F.when(F.col("n_base") > 0, 0.5), F.lit(0.0)).alias("score")
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", joined("base_labels"), joined("labels"), score)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier one has."""
+    kept = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
