@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import fresh_work_path
@@ -40,6 +40,16 @@ def id_and_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def carried(keep: tuple[str, ...]) -> list[Column]:
+    """The columns to carry through an operator, as one struct ``kept``, so that no name can clash."""
+    return [F.struct(*[F.col(f"`{name}`") for name in keep]).alias("kept")] if keep else []
+
+
+def columns_of(df: DataFrame, names: list[str]) -> str:
+    """Schema text of some of a DataFrame's columns."""
+    return ", ".join(f"`{name}` {df.schema[name].dataType.simpleString()}" for name in names)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: the folder TOKENIZER_DIR names)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_batches
+from tillroll.llm.common import carried, columns_of, map_batches
 
 WINDOW = 256
 WIDTHS = (3, 4, 2)
@@ -130,13 +130,15 @@ def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang", per_lan
 
 
 def identify(df: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Columns doc_id, lang_pred, score (0 to 1) and those in ``keep`` for every row.
+    """Columns doc_id, lang_pred and score (0 to 1) for every row, and ``kept``, a struct of those in ``keep``.
 
     The windows' scores are averaged over the whole text.  A text that is null
     or has no letter is ``und`` with score 0, and so is every text if ``model``
     is None.
     """
 
+    names_kept = ["doc_id", "kept"] if keep else ["doc_id"]
+
     def make():
         import regex
 
@@ -169,11 +171,10 @@ def identify(df: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
                 if len(part):
                     found = scores([texts[i].encode() for i in part])
                     lang[part], score[part] = names[found.argmax(axis=1)], found.max(axis=1)
-            kept = [batch.column(name) for name in ("doc_id", *keep)]
-            return pa.RecordBatch.from_arrays([*kept, pa.array(lang, pa.string()), pa.array(score)], ["doc_id", *keep, "lang_pred", "score"])
+            kept = [batch.column(name) for name in names_kept]
+            return pa.RecordBatch.from_arrays([*kept, pa.array(lang, pa.string()), pa.array(score)], [*names_kept, "lang_pred", "score"])
 
         return work
 
-    docs = df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *keep)
-    columns = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in ("doc_id", *keep))
-    return map_batches(docs, make, f"{columns}, lang_pred string, score double")
+    docs = df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carried(keep))
+    return map_batches(docs, make, f"{columns_of(docs, names_kept)}, lang_pred string, score double")

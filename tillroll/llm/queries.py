@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, language_id, license_scan, ngram_join, packing, substring_dedup
+from tillroll.llm import byte_bpe, fingerprints, html_extract, language_id, license_scan, nearest, ngram_join, packing, secret_scan, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return ngram_join.similar_documents(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced version, with their likeness."""
+    found = fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+    digest = F.sha2("edited_text", 256).alias("edited_sha256")
+    return found.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string that looks like a secret, where it stands, and whether it is judged to be one."""
+    forest = secret_scan.train_forest(secret_scan.labelled_findings())
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents"), forest)
+    return found.select("doc_id", F.inline("findings")).withColumn("is_secret", F.col("score") >= 0.4)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extract.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_batches, written
+from tillroll.llm.common import carried, columns_of, map_batches, written
 from tillroll.llm.words import Words, portions
 
 #: Every shift modulo 31 is the difference of two of these numbers.
@@ -156,9 +156,9 @@ def _places_of_repeats(windows: DataFrame, earlier: bool) -> DataFrame:
 def remove_repeated_passages(df: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove every word that lies in a run of ``length`` words which a document with a smaller id holds too.
 
-    Runs are judged on the texts as given.  Returns doc_id, the columns in
-    ``keep``, n_words, n_removed and kept_text: the words left, joined by one
-    space (a document that loses nothing keeps its words, too).  Null and empty
+    Runs are judged on the texts as given.  Returns doc_id, n_words,
+    n_removed, kept_text (the words left, joined by one space) and ``kept``, a
+    struct of the columns in ``keep``.  Null and empty
     texts have no words.  A null id counts as the largest; rows with equal ids
     are not earlier than each other, and each is judged by its own text.
     """
@@ -167,7 +167,8 @@ def remove_repeated_passages(df: DataFrame, length: int = 50, id_col: str = "doc
     blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    docs = df.select(F.col(id_col).alias("doc_id"), *keep, text.alias("text"), number.alias("id"), F.xxhash64(number, text).alias("key"))
+    names = ["doc_id", "kept"] if keep else ["doc_id"]
+    docs = df.select(F.col(id_col).alias("doc_id"), *carried(keep), text.alias("text"), number.alias("id"), F.xxhash64(number, text).alias("key"))
     marks = _places_of_repeats(written(_windows(docs.select("text", "key", "id"), blocks, length, False), "anchors"), False)
     marked = written(docs.join(marks, "key", "left"), "marked")
     repeats = written(_windows(marked.where("marks is not null").select("text", "key", "id", "marks"), blocks, length, True), "windows")
@@ -190,12 +191,11 @@ def remove_repeated_passages(df: DataFrame, length: int = 50, id_col: str = "doc
                     left = words
                 rows.append((len(words), len(words) - len(left), b" ".join(left).decode()))
             new = _batch(rows, "n_words long, n_removed long, kept_text string")
-            return pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("doc_id", *keep)), *new.columns], ["doc_id", *keep, *new.schema.names])
+            return pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), *new.columns], [*names, *new.schema.names])
 
         return work
 
-    columns = ", ".join(f"`{name}` {marked.schema[name].dataType.simpleString()}" for name in ("doc_id", *keep))
     none = marked.where("marks is null").withColumn("repeats", F.lit(None).cast("binary"))
     some = marked.where("marks is not null").join(found, "key", "left")
-    rows = [x.select("doc_id", *keep, "text", "repeats") for x in (none, some)]
-    return map_batches(rows[0].unionByName(rows[1]), make, f"{columns}, n_words long, n_removed long, kept_text string")
+    rows = [x.select(*names, "text", "repeats") for x in (none, some)]
+    return map_batches(rows[0].unionByName(rows[1]), make, f"{columns_of(marked, names)}, n_words long, n_removed long, kept_text string")
