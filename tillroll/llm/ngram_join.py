@@ -53,6 +53,17 @@ def _sets(texts: list[bytes], size: int) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, np.where(sizes > 0, mixed(sums + sizes) | np.uint64(1), np.uint64(0)).view(np.int64)
 
 
+def _parities(sets: list[np.ndarray]) -> pa.Array:
+    """Which of 1,024 groups of n-grams each set holds an odd number of, as 16 numbers.
+
+    Two sets differ by at least as many n-grams as their parities do.
+    """
+    owner, values = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate([*sets, np.zeros(0, np.uint64)])
+    odd = np.bincount(owner * 1024 + (values & np.uint64(1023)).astype(np.int64), minlength=1024 * len(sets)) & 1
+    bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, 16, dtype=np.int32)), pa.array(bits))
+
+
 def _least_shared(size: np.ndarray, percent: int) -> np.ndarray:
     """How many of a set's n-grams a similar set has at least."""
     return -(-size * percent // 100)
@@ -77,16 +88,17 @@ def _classes(docs: DataFrame, size: int) -> DataFrame:
                     fill(batch.column("key"), pa.int64()),
                     fill(pa.array(classes), pa.int64()),
                     fill(pa.array([len(x) for x in sets], pa.int64()), pa.int64()),
+                    fill(pa.concat_arrays([_parities(sets[at : at + 1000]) for at in range(0, rows, 1000)]), pa.list_(pa.int64())),
                     pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(values[often].view(np.int64))]),
                     pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(counts[often].astype(np.int64))]),
                 ],
-                ["doc_id", "key", "class", "n_shingles", "frequent", "count"],
+                ["doc_id", "key", "class", "n_shingles", "parity", "frequent", "count"],
             )
 
         return work
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs, make, f"doc_id {kind}, key long, class long, n_shingles long, frequent long, count long")
+    return map_batches(docs, make, f"doc_id {kind}, key long, class long, n_shingles long, parity array<long>, frequent long, count long")
 
 
 def _columns(docs: DataFrame, size: int, percent: int, blocks: int, frequent) -> DataFrame:
@@ -213,7 +225,7 @@ def similar_documents(df: DataFrame, size: int = 5, percent: int = 75, id_col: s
     spark = df.sparkSession
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    docs = df.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("key"))
+    docs = df.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("key"))
     classes = written(_classes(docs, size), "classes")
     often = classes.where("frequent is not null").groupBy("frequent").agg(F.sum("count").alias("count")).where("count > 8")
     top = often.orderBy(F.desc("count"), "frequent").limit(FREQUENT).toPandas()
@@ -224,26 +236,28 @@ def similar_documents(df: DataFrame, size: int = 5, percent: int = 75, id_col: s
 
     columns = _columns(docs.select("text"), size, percent, blocks, frequent)
     ties = written(columns.groupBy("block").applyInArrow(lambda table: _multiply(table, percent), "a long, b long, crowd boolean"), "ties")
-    pairs = ties.where("not crowd").select("a", "b").distinct()
+    # Parities and sizes rule out most pairs that only share a few n-grams.
+    sketch = classes.where("class != 0").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
+    one_side = lambda name: sketch.select(F.col("class").alias(name), F.struct("n", "parity").alias(f"of_{name}"))
+    apart = F.aggregate(F.zip_with("of_a.parity", "of_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    near = apart * (100 + percent) <= (F.col("of_a.n") + F.col("of_b.n")) * (100 - percent)
+    pairs = ties.where("not crowd").select("a", "b").distinct().join(one_side("a"), "a").join(one_side("b"), "b").where(near)
+    pairs = written(pairs.select("a", "b"), "pairs")
     families = connected_components(ties.where("crowd").select("a", "b")).select(F.col("node").alias("class"), F.col("component").alias("family"))
 
     # One text of each class that is tied to another gives the whole set again.
-    needed = ties.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).union(families.select("class")).distinct()
     chosen = rows.join(needed, "class").groupBy("class").agg(F.min("key").alias("key"))
     one = docs.join(chosen, "key").select("class", "text")
 
     def make_sets():
-        done: set[int] = set()
-
         def work(batch):
-            take = np.array([c not in done and not done.add(c) for c in batch.column("class").to_pylist()])
-            batch = batch.filter(pa.array(take))
             sets, _ = _sets(batch.column("text").cast(pa.binary()).to_pylist(), size)
             return pa.RecordBatch.from_arrays([batch.column("class"), pa.array([x.tobytes() for x in sets], pa.binary())], ["class", "set"])
 
         return work
 
-    sets = written(map_batches(one, make_sets, "class long, set binary").dropDuplicates(["class"]), "sets")
+    sets = written(map_batches(one, make_sets, "class long, set binary"), "sets")
 
     def make_overlap():
         def work(batch):
