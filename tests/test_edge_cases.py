@@ -187,3 +187,35 @@ def test_json_records(spark):
     df = spark.createDataFrame([("a", 1), (None, 2)], "product string, units long")
     got = [json.loads(r[0]) for r in json_records(df, {"product": "name", "units": "value"}).collect()]
     assert got == [{"name": "a", "value": 1}, {"name": None, "value": 2}]
+
+
+def test_name_fold_with_many_spellings_in_one_task(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.text import fold_product
+
+    names = spark.range(0, 150_001, 1, 1).select(F.when(F.col("id") % 30 == 0, "Falda").otherwise(F.concat(F.lit("P"), "id")).alias("product"))
+    folded = names.select(fold_product("product").alias("product"))
+    assert folded.where("product is null").count() == 0
+    assert folded.where("product = 'falda'").count() == 5001
+
+
+def test_upload_accepts_long_fields_and_any_number_that_fits(spark):
+    import datetime as dt
+
+    from tillroll.schema import CSV_LINES
+    from tillroll.sources.csv_upload import parse_upload_lines
+
+    # Made-up upload: a very long quoted name, leading zeros, the largest numbers and one too large.
+    texts = ["invoice_id,product,invoice_date,unit_price,unit_cost,units", 'A,"' + "x," * 10_000 + '",2024-01-02,1,1,1', "B,P,2024-01-02,00000000000000000012,9223372036854775807,1", "C,P,2024-01-02,9223372036854775808,1,1"]
+    rows = [("u.csv", n + 1, text, dt.datetime(2024, 1, 3)) for n, text in enumerate(texts)]
+    got = {r["line_no"]: r for r in parse_upload_lines(spark.createDataFrame(rows, CSV_LINES)).collect()}
+    assert len(got[2]["product"]) == 20_000 and got[2]["reason"] is None
+    assert (got[3]["unit_price"], got[3]["unit_cost"]) == (12, 9223372036854775807)
+    assert got[4]["reason"] == "bad_number"
+
+
+def test_average_of_lines_without_amounts_is_zero(spark):
+    from tillroll.operators.periods import average_sale_value
+
+    assert average_sale_value(spark.createDataFrame([(None,)], "line_total long")).first()[0] == 0

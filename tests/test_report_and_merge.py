@@ -85,6 +85,19 @@ def test_merge_is_idempotent_and_resumable(spark, raw):
     assert sorted(map(tuple, again.collect())) == expected
 
 
+def test_merge_takes_new_batches_once_whenever_they_landed(spark, raw):
+    target = tempfile.mkdtemp(prefix="merge-new-") + "/t"
+    times = sorted(r[0] for r in raw.select("file_ts").distinct().collect())
+    held = [times[1], times[-1]]  # an early and the newest batch arrive after the others
+    merge.merge_arrivals(spark, raw.where(~F.col("file_ts").isin(held)), target, steps=2)
+    for _ in range(2):
+        merged = merge.merge_arrivals(spark, raw, target, steps=2)
+    again = merge.merge_arrivals(spark, raw, target, steps=1, reapply=True)
+    keys = sorted(map(tuple, raw.select(*merge.KEY).distinct().collect()))
+    assert sorted(map(tuple, merged.select(*merge.KEY).collect())) == keys
+    assert sorted(map(tuple, again.select(*merge.KEY).collect())) == keys
+
+
 def test_publish_skips_complete_dataset(spark):
     base = tempfile.mkdtemp(prefix="publish-")
     first = publish(spark.range(3), f"{base}/d")

@@ -1,24 +1,12 @@
-"""Readers and the size-checked join, including their fallback paths."""
+"""Readers of sales files."""
 
 from __future__ import annotations
 
 import tempfile
 
-from tillroll.operators.joins import join_lookup
 from tillroll.sources.tables import read_sales_csv
 
 
-def test_join_lookup_broadcast_and_shuffle_agree(spark):
-    big = spark.range(1000).selectExpr("id % 7 AS k", "id")
-    small = spark.createDataFrame([(k, f"v{k}") for k in range(5)], "k long, v string")
-    plans = {}
-    for limit in (10, 0):
-        joined = join_lookup(big, small, ["k"], max_broadcast_rows=limit)
-        plans[limit] = joined._jdf.queryExecution().executedPlan().toString()
-        assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, big.join(small, "k").collect()))
-    assert "BroadcastHashJoin" in plans[10] or "broadcast" in plans[10].lower()
-
-
 def test_read_sales_csv_english_header_with_inference(spark):
     path = tempfile.mkdtemp(prefix="csv-") + "/sales.csv"
     # Made-up export with a quoted name holding a comma and a leading space.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from tillroll.schema import INVOICE_LINES
+from tillroll.schema import CSV_LINES, INVOICE_LINES
 from tillroll.streaming import jobs as sjobs
 
 
@@ -23,7 +23,7 @@ def test_daily_revenue_closes_days_and_drops_late_lines(spark):
     landing, out, chk = f"{base}/landing", f"{base}/out", f"{base}/chk"
 
     def run():
-        sjobs.daily_revenue_closed(spark, f"{landing}/*", out, chk, lateness="2 days").awaitTermination()
+        sjobs.daily_revenue_closed(spark, f"{landing}/*", out, chk, lateness_days=2).awaitTermination()
 
     t0 = dt.datetime(2024, 3, 1, 20)
     first = _line(1, "2024-03-01", t0, units=2)
@@ -36,7 +36,7 @@ def test_daily_revenue_closes_days_and_drops_late_lines(spark):
     run()
     _wave(spark, landing, "w3", [_line(5, "2024-03-20", t0 + dt.timedelta(days=19), file="inbox/k.csv")])
     run()
-    closed = {r["date"]: (r["lines"], r["units"], r["revenue"]) for r in sjobs.all_epochs(spark, out).collect()}
+    closed = {r["date"]: (r["lines"], r["units"], r["revenue"]) for r in sjobs.latest_snapshot(spark, out).collect()}
     assert closed[dt.date(2024, 3, 1)] == (1, 2, 20)
     assert closed[dt.date(2024, 3, 2)] == (1, 1, 10)
     assert closed[dt.date(2024, 3, 10)] == (1, 1, 10)
@@ -55,3 +55,42 @@ def test_weekly_revenue_counts_redeliveries_once(spark):
     sjobs.weekly_revenue(spark, f"{landing}/*", out, chk).awaitTermination()
     rows = [tuple(r) for r in sjobs.latest_snapshot(spark, out).collect()]
     assert rows == [(2024, 10, 3, 50)]
+
+
+def test_future_sale_date_closes_no_day_and_late_lines_are_listed(spark):
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    landing, t0 = f"{base}/landing", dt.datetime(2024, 3, 1, 20)
+    waves = [
+        [_line(1, "2034-03-01", t0), _line(2, "2024-03-01", t0)],
+        [_line(3, "2024-03-01", t0 + dt.timedelta(days=1), file="inbox/g.csv")],
+        [_line(4, "2024-03-01", t0 + dt.timedelta(days=9), file="inbox/h.csv")],
+    ]
+    for number, rows in enumerate(waves):
+        _wave(spark, landing, f"w{number}", rows)
+        sjobs.daily_revenue_closed(spark, f"{landing}/*", f"{base}/daily", f"{base}/chk").awaitTermination()
+        sjobs.late_lines(spark, f"{landing}/*", f"{base}/late", f"{base}/chk-late").awaitTermination()
+    daily = [tuple(r) for r in sjobs.latest_snapshot(spark, f"{base}/daily").collect()]
+    assert daily == [(dt.date(2024, 3, 1), 2, 2, 20)]
+    late = sjobs.all_epochs(spark, f"{base}/late").collect()
+    assert [(r["line_no"], r["delay_days"], r["revenue"]) for r in late] == [(4, 9, 10)]
+
+
+def test_files_landing_out_of_order_are_counted(spark):
+    base = tempfile.mkdtemp(prefix="stream-order-")
+    landing, t0 = f"{base}/landing", dt.datetime(2024, 3, 8, 20)
+    for number, back in enumerate((0, 3)):
+        _wave(spark, landing, f"w{number}", [_line(number, "2024-03-05", t0 - dt.timedelta(days=back), file=f"inbox/{number}.csv")])
+        sjobs.weekly_revenue(spark, f"{landing}/*", f"{base}/out", f"{base}/chk").awaitTermination()
+    assert [tuple(r) for r in sjobs.latest_snapshot(spark, f"{base}/out").collect()] == [(2024, 10, 2, 20)]
+
+
+def test_csv_lines_wait_for_their_header(spark):
+    base = tempfile.mkdtemp(prefix="stream-csv-")
+    t0 = dt.datetime(2024, 3, 1, 20)
+    # Made-up upload whose second line lands before its header.
+    lines = [(2, "F1,Gorro,2024-03-01,10,4,1"), (1, "invoice_id,product,invoice_date,unit_price,unit_cost,units")]
+    for number, (line_no, text) in enumerate(lines):
+        spark.createDataFrame([("upload/a.csv", line_no, text, t0)], CSV_LINES).write.parquet(f"{base}/landing/w{number}")
+        sjobs.csv_ingest(spark, f"{base}/landing/*", f"{base}/out", f"{base}/chk").awaitTermination()
+    rows = sjobs.all_epochs(spark, f"{base}/out/invoice_lines").collect()
+    assert [(r["invoice_id"], r["line_no"], r["unit_price"]) for r in rows] == [("F1", 2, 10)]

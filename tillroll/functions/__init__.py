@@ -2,7 +2,7 @@
 
 from tillroll.functions.dates import iso_week, iso_week_start, iso_year, sale_date, weekday_name
 from tillroll.functions.numeric import growth_pct, ratio, round2, sum0, truncate_to_long
-from tillroll.functions.text import fold_product, fold_text, strip_outer_whitespace
+from tillroll.functions.text import fold_product, fold_text
 
 __all__ = [
     "fold_product",
@@ -14,7 +14,6 @@ __all__ = [
     "ratio",
     "round2",
     "sale_date",
-    "strip_outer_whitespace",
     "sum0",
     "truncate_to_long",
     "weekday_name",

@@ -11,9 +11,7 @@ whitespace around it.  ``fold_product`` maps all of those to one name:
    information separators and space); inner spaces stay.
 
 Spark has no NFKD function, so step 1-4 run in an Arrow-batched pandas UDF.
-Each batch folds only its distinct values, and a per-task cache remembers
-spellings already seen, so the Python work grows with the number of
-spellings rather than the number of rows.  Callers that aggregate should
+Each batch folds only its distinct values.  Callers that aggregate should
 group by the raw spelling first and fold the (few) group keys afterwards;
 the fold is idempotent, so folding an already-clean name is harmless.
 """
@@ -44,24 +42,12 @@ def fold_text(value: str | None) -> str | None:
 def _make_fold_udf():
     # Built inside a factory so the function is pickled by value and
     # executors do not need this package installed.
-    cache: dict[str, str] = {}
-    # Bounded so a task's cache stays in the tens of megabytes.
-    cache_limit = 100_000
-
     def fold_series(names: pd.Series) -> pd.Series:
-        present = names.dropna()
-        missing = [v for v in present.unique() if v not in cache]
-        if len(cache) + len(missing) > cache_limit:
-            cache.clear()
-        for value in missing:
-            cache[value] = (
-                unicodedata.normalize("NFKD", value)
-                .encode("ascii", "ignore")
-                .decode("ascii")
-                .lower()
-                .strip(OUTER_WHITESPACE)
-            )
-        out = names.map(cache, na_action="ignore")
+        folded = {
+            value: unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii").lower().strip(OUTER_WHITESPACE)
+            for value in names.dropna().unique()
+        }
+        out = names.map(folded, na_action="ignore")
         return out.astype(object).where(names.notna(), None)
 
     return F.pandas_udf(fold_series, StringType())
@@ -80,9 +66,3 @@ def fold_product(col: Column | str) -> Column:
         _FOLD_UDFS.clear()
         _FOLD_UDFS[key] = _make_fold_udf()
     return _FOLD_UDFS[key](F.col(col) if isinstance(col, str) else col)
-
-
-def strip_outer_whitespace(col: Column | str) -> Column:
-    """JVM-side strip of outer ASCII whitespace, matching ``str.strip`` on ASCII."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[\x09-\x0D\x1C-\x20]+|[\x09-\x0D\x1C-\x20]+$", "")

@@ -52,7 +52,7 @@ def prepare_lines(raw: DataFrame, negatives: str = "abs", dedupe: bool = True) -
     """Typed, signed-amount-corrected lines; the product stays as typed."""
     if negatives not in NEGATIVE_POLICIES:
         raise ValueError(f"negatives must be one of {NEGATIVE_POLICIES}, got {negatives!r}")
-    lines = distinct_lines(raw) if dedupe else raw
+    lines = raw
     raw_price = F.col("unit_price")
     raw_units = F.col("units")
     if negatives == "drop":
@@ -73,6 +73,8 @@ def prepare_lines(raw: DataFrame, negatives: str = "abs", dedupe: bool = True) -
         raw_units.alias("raw_units"),
         "file_ts",
     )
+    # Copies go after parsing: dates and amounts aggregate by hash, text would need a sort.
+    lines = distinct_lines(lines) if dedupe else lines
     return lines.withColumns(
         {
             "line_total": F.col("unit_price") * F.col("units"),

@@ -129,7 +129,7 @@ def sales_by_weekday(lines: DataFrame) -> DataFrame:
 
 def average_sale_value(lines: DataFrame) -> DataFrame:
     """Revenue over the number of lines; every line counts in the divisor."""
-    return lines.agg(ratio(F.sum("line_total"), F.count(F.lit(1))).alias("avg_sale_value"))
+    return lines.agg(ratio(sum0("line_total"), F.count(F.lit(1))).alias("avg_sale_value"))
 
 
 def sales_totals(lines: DataFrame) -> DataFrame:

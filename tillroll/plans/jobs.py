@@ -67,7 +67,7 @@ def incremental_line_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_work_path(spark, "incremental_line_merge")
     raw = read_invoice_lines(spark, tables_dir)
     merge.merge_arrivals(spark, raw, target)
-    return merge.merge_arrivals(spark, raw, target)
+    return merge.merge_arrivals(spark, raw, target, steps=1, reapply=True)
 
 
 # ------------------------------------------------------------ per product

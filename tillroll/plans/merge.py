@@ -12,13 +12,12 @@ time is kept).  Each step is published restart-safely (see
 ``tillroll.plans.publish``), so:
 
 * re-applying a batch inserts nothing (its keys are already present);
+* the landing times merged so far are kept beside the target, so a later run
+  merges exactly the batches it has not seen, whenever they landed;
 * a job stopped part-way resumes after the last complete step, and a
-  partly written step is ignored and written again.
+  partly written step is ignored.
 
-Presence is checked with a semi-join of the target's keys against the
-batch's keys; the batch side is broadcast only when its row count is
-within bounds, so the growing target is never shuffled.  Steps are written
-sorted by key, and the target is read only within the batch's range of
+Steps are written sorted by key, and the target is read only within the batch's range of
 ``source_file`` names: the filter reaches the Parquet scan, whose row-group
 statistics skip the rest (landing files are named by date, so a new batch
 touches a narrow range).
@@ -30,51 +29,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_lines
-from tillroll.operators.joins import join_lookup
 from tillroll.plans.publish import completed_attempt, publish
 from tillroll.schema import CLEAN_COLUMNS
 
 KEY = ["source_file", "line_no"]
 
 
-def _fs_list_steps(spark: SparkSession, target_dir: str) -> list[str]:
+def _step_names(spark: SparkSession, target_dir: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(target_dir)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(folder):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith("step-")]
-    return sorted(names)
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith("step-"))
 
 
-def merged_paths(spark: SparkSession, target_dir: str) -> list[str]:
-    """Complete step datasets of the target, in step order."""
-    paths = []
-    for name in _fs_list_steps(spark, target_dir):
-        done = completed_attempt(spark, f"{target_dir.rstrip('/')}/{name}")
-        if done:
-            paths.append(done)
-    return paths
-
-
-def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    paths = merged_paths(spark, target_dir)
+def _complete(spark: SparkSession, target_dir: str, part: str) -> DataFrame | None:
+    found = [completed_attempt(spark, f"{target_dir.rstrip('/')}/{name}/{part}") for name in _step_names(spark, target_dir)]
+    paths = [path for path in found if path]
     return spark.read.parquet(*paths) if paths else None
 
 
-def _step_name(lo: int | None, hi: int | None) -> str:
-    # Zero-padded epoch seconds sort in landing order; open ends sort first/last.
-    low = "0" * 12 if lo is None else f"{lo + 1:012d}"
-    high = "9" * 12 if hi is None else f"{hi:012d}"
-    return f"step-{low}-{high}"
+def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The merged lines of every complete step."""
+    return _complete(spark, target_dir, "lines")
 
 
-def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str, step: str) -> str:
-    """Merge one step's raw lines into the target; a complete step is skipped."""
-    step_dir = f"{target_dir.rstrip('/')}/{step}"
-    done = completed_attempt(spark, step_dir)
-    if done:
-        return done
+def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str) -> None:
+    """Merge raw lines into the target as its next step, then record their landing times."""
+    names = _step_names(spark, target_dir)
+    step_dir = f"{target_dir.rstrip('/')}/step-{int(names[-1][5:]) + 1 if names else 0:06d}"
     # Earliest arrival of each key within the step; an aggregate (not a
     # window), so many copies of one line are combined map-side.
     others = [c for c in batch_raw.columns if c not in KEY]
@@ -85,14 +69,11 @@ def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str, step:
     )
     target = read_target(spark, target_dir)
     if target is not None:
-        span = batch.agg(F.min("source_file").alias("lo"), F.max("source_file").alias("hi")).first()
-        if span["lo"] is not None:
-            nearby = target.where(F.col("source_file").between(span["lo"], span["hi"])).select(*KEY)
-            batch_keys = batch.select(*KEY).distinct()
-            present = join_lookup(nearby, batch_keys, KEY, how="left_semi")
-            batch = batch.join(present, KEY, "left_anti")
-    new_rows = clean_lines(batch, dedupe=False).select(*CLEAN_COLUMNS).sortWithinPartitions(*KEY)
-    return publish(new_rows, step_dir)
+        span = batch_raw.agg(F.min("source_file").alias("lo"), F.max("source_file").alias("hi")).first()
+        nearby = target.where(F.col("source_file").between(span["lo"], span["hi"])).select(*KEY)
+        batch = batch.join(nearby, KEY, "left_anti")
+    publish(clean_lines(batch, dedupe=False).select(*CLEAN_COLUMNS).sortWithinPartitions(*KEY), f"{step_dir}/lines")
+    publish(batch_raw.select("file_ts").distinct(), f"{step_dir}/batches")
 
 
 def step_edges(raw: DataFrame, steps: int) -> list[tuple[int | None, int | None]]:
@@ -112,21 +93,23 @@ def step_edges(raw: DataFrame, steps: int) -> list[tuple[int | None, int | None]
     return list(zip(bounds[:-1], bounds[1:]))
 
 
-def merge_arrivals(spark: SparkSession, raw: DataFrame, target_dir: str, steps: int = 8) -> DataFrame:
-    """Merge all batches of ``raw`` in landing-time order, in about ``steps`` steps.
+def merge_arrivals(spark: SparkSession, raw: DataFrame, target_dir: str, steps: int = 8, reapply: bool = False) -> DataFrame:
+    """Merge the batches of ``raw`` that the target has not seen, in about ``steps`` steps.
 
-    Returns the merged target.  Running it again, or after a stop, leaves
-    the target as an uninterrupted run would.
+    With ``reapply`` all batches are merged, also those seen before.  Returns
+    the merged target.  Running it again, or after a stop, leaves the target as
+    an uninterrupted run would.
     """
-    secs = F.col("file_ts").cast("long")
-    for lo, hi in step_edges(raw, steps):
-        cond = F.lit(True)
+    seen = None if reapply else _complete(spark, target_dir, "batches")
+    pending = raw if seen is None else raw.join(seen.distinct(), "file_ts", "left_anti").select(*raw.columns)
+    for lo, hi in step_edges(pending, steps):
+        # Timestamps as literals reach the Parquet scan.
+        batch = pending
         if lo is not None:
-            cond = cond & (secs > lo)
+            batch = batch.where(F.col("file_ts") >= F.timestamp_seconds(F.lit(lo + 1)))
         if hi is not None:
-            cond = cond & (secs <= hi)
-        batch = raw.where(cond)
-        merge_step(spark, batch, target_dir, _step_name(lo, hi))
+            batch = batch.where(F.col("file_ts") < F.timestamp_seconds(F.lit(hi + 1)))
+        merge_step(spark, batch, target_dir)
     target = read_target(spark, target_dir)
     if target is None:
         return spark.createDataFrame([], clean_lines(raw).schema)

@@ -3,11 +3,9 @@
 Common design:
 
 * Lines are read from a landing folder as files arrive.  A file line
-  delivered again is dropped with ``dropDuplicatesWithinWatermark`` on
-  ``(source_file, line_no)``; the watermark runs on the landing time, so
-  the dedupe state only holds recent keys instead of every line ever seen.
-  (Copies carry the landing time of their first delivery, so a redelivery
-  arriving after the allowance is dropped as late: it was counted before.)
+  delivered again is dropped by its key ``(source_file, line_no)``, however
+  late the copy comes and in whatever order files land.  The state holds every
+  key seen; on a cluster, keep it in the RocksDB state store.
 * Aggregation state is keyed by small keys (weeks, days, raw spellings).
   Product names are folded on the aggregated rows in ``foreachBatch``, not
   per line.
@@ -21,7 +19,7 @@ Common design:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,39 +33,34 @@ from tillroll.sources import csv_upload
 from tillroll.streaming.sources import csv_line_stream, invoice_line_stream
 
 KEY = ["source_file", "line_no"]
-# How long after a file lands a copy of its lines may still arrive.
-REDELIVERY_ALLOWANCE = "1 day"
 
 
 def _epoch_dir(out_dir: str, epoch: int) -> str:
     return f"{out_dir.rstrip('/')}/epoch-{epoch:09d}"
 
 
-def _epochs(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
+def _epoch_names(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
+    """Epochs that have a folder, newest first."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(folder):
         return []
-    found = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("epoch-"):
-            path = completed_attempt(spark, status.getPath().toString())
-            if path:
-                found.append((int(name.split("-")[1]), path))
-    return sorted(found)
+    paths = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
+    return sorted(((int(p.getName().split("-")[1]), p.toString()) for p in paths if p.getName().startswith("epoch-")), reverse=True)
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest complete epoch output (optionally older than ``before``)."""
-    done = [p for e, p in _epochs(spark, out_dir) if before is None or e < before]
-    return spark.read.parquet(done[-1]) if done else None
+    for epoch, folder in _epoch_names(spark, out_dir):
+        if (before is None or epoch < before) and (path := completed_attempt(spark, folder)):
+            return spark.read.parquet(path)
+    return None
 
 
 def all_epochs(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Union of every complete epoch output (for appended outputs)."""
-    paths = [p for _, p in _epochs(spark, out_dir)]
+    paths = [path for _, folder in _epoch_names(spark, out_dir) if (path := completed_attempt(spark, folder))]
     return spark.read.parquet(*paths) if paths else None
 
 
@@ -83,8 +76,7 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict) -> St
 
 def new_lines(stream: DataFrame) -> DataFrame:
     """Prepared lines, each delivered file line once."""
-    fresh = stream.withWatermark("file_ts", REDELIVERY_ALLOWANCE).dropDuplicatesWithinWatermark(KEY)
-    return prepare_lines(fresh, dedupe=False)
+    return prepare_lines(stream.dropDuplicates(KEY), dedupe=False)
 
 
 def weekly_revenue(
@@ -128,33 +120,49 @@ def units_by_product(
     return _start(per_spelling, "complete", sink, checkpoint, trigger or {"availableNow": True})
 
 
+def delay_days() -> Column:
+    """Days from the sale to the (UTC) date on which its file landed."""
+    return F.date_diff(F.to_date(F.to_utc_timestamp("file_ts", F.current_timezone())), F.col("invoice_date"))
+
+
 def daily_revenue_closed(
-    spark: SparkSession,
-    landing: str,
-    out_dir: str,
-    checkpoint: str,
-    lateness: str = "7 days",
-    trigger: dict | None = None,
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, lateness_days: int = 7, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Daily revenue, each day emitted once it is closed.
+    """Daily revenue of the days that are closed.
 
-    The watermark runs on the sale date: a day closes when sales more than
-    ``lateness`` newer have been seen, and lines for a closed day that
-    arrive after that are dropped.  Output rows (date, lines, units,
-    revenue) are appended per micro-batch.
+    A day closes when files land more than ``lateness_days`` after it; lines
+    that arrive later than that are left out (``late_lines`` lists them).
+    Landing time alone decides, so a mistyped sale date closes nothing.  Each
+    micro-batch publishes all closed days (date, lines, units, revenue).
     """
-    prepared = prepare_lines(invoice_line_stream(spark, landing), dedupe=False)
-    timed = prepared.where(F.col("invoice_date").isNotNull()).withColumn("sale_ts", F.to_timestamp("invoice_date"))
-    fresh = timed.withWatermark("sale_ts", lateness).dropDuplicatesWithinWatermark(KEY)
-    daily = fresh.groupBy(F.window("sale_ts", "1 day").alias("day")).agg(
-        F.count(F.lit(1)).alias("lines"), sum0("units").alias("units"), sum0("line_total").alias("revenue")
+    lines = new_lines(invoice_line_stream(spark, landing)).where(F.col("invoice_date").isNotNull())
+    timely = delay_days() <= lateness_days
+    daily = lines.groupBy(F.col("invoice_date").alias("date")).agg(
+        F.count(F.when(timely, 1)).alias("lines"),
+        sum0(F.when(timely, F.col("units"))).alias("units"),
+        sum0(F.when(timely, F.col("line_total"))).alias("revenue"),
+        F.max(F.date_add("invoice_date", delay_days())).alias("landed"),
     )
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        out = batch.select(F.to_date(F.col("day.start")).alias("date"), "lines", "units", "revenue")
-        publish(out, _epoch_dir(out_dir, epoch))
+        newest = batch.agg(F.max("landed").alias("newest"))  # one row
+        closed = batch.where("lines > 0").join(F.broadcast(newest), F.date_diff("newest", "date") > lateness_days)
+        publish(closed.select("date", "lines", "units", "revenue"), _epoch_dir(out_dir, epoch))
 
-    return _start(daily, "append", sink, checkpoint, trigger or {"availableNow": True})
+    return _start(daily, "complete", sink, checkpoint, trigger or {"availableNow": True})
+
+
+def late_lines(
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, lateness_days: int = 7, trigger: dict | None = None
+) -> StreamingQuery:
+    """The lines that ``daily_revenue_closed`` leaves out, with their delay, as they arrive."""
+    late = new_lines(invoice_line_stream(spark, landing)).withColumn("delay_days", delay_days()).where(F.col("delay_days") > lateness_days)
+    rows = late.select("source_file", "line_no", F.col("invoice_date").alias("date"), "file_ts", "delay_days", F.col("line_total").alias("revenue"))
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        publish(batch, _epoch_dir(out_dir, epoch))
+
+    return _start(rows, "append", sink, checkpoint, trigger or {"availableNow": True})
 
 
 def sales_report(
@@ -211,25 +219,26 @@ def csv_ingest(
 
     Valid lines are appended as typed invoice lines, invalid ones to a
     quarantine with their reason, each per micro-batch.  Headers seen so
-    far are kept, so a data line can be read even when its file's header
-    arrived in an earlier batch.
+    far are kept, and so are lines that arrive before their file's header:
+    the batch that brings it reads them too.
     """
-    stream = csv_line_stream(spark, landing)
-    fresh = stream.withWatermark("file_ts", REDELIVERY_ALLOWANCE).dropDuplicatesWithinWatermark(KEY)
+    fresh = csv_line_stream(spark, landing).dropDuplicates(KEY)
     out_dir = out_dir.rstrip("/")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        waiting = latest_snapshot(spark, f"{out_dir}/waiting", before=epoch)
+        batch = (batch if waiting is None else batch.unionByName(waiting)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             headers = csv_upload.file_headers(batch)
             publish(headers, _epoch_dir(f"{out_dir}/headers", epoch))
             # Stored headers are read only for files whose line 1 is not in this batch.
-            orphans = batch.select("source_file").distinct().join(headers, "source_file", "left_anti")
+            orphans = batch.join(headers, "source_file", "left_anti")
             known = None if orphans.isEmpty() else all_epochs(spark, f"{out_dir}/headers")
             parsed = csv_upload.parse_upload_lines(batch, known_headers=known, dedupe=False)
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
             publish(csv_upload.valid_invoice_lines(parsed), _epoch_dir(f"{out_dir}/invoice_lines", epoch))
             publish(csv_upload.quarantined_lines(parsed), _epoch_dir(f"{out_dir}/quarantine", epoch))
+            publish(orphans if known is None else orphans.join(known, "source_file", "left_anti"), _epoch_dir(f"{out_dir}/waiting", epoch))
             parsed.unpersist()
         finally:
             batch.unpersist()
