@@ -128,6 +128,8 @@ def signature_rules() -> list[tuple[str, str, str, int]]:
         (35, "(subject to|see|under|governed by) (the )?(terms of )?(the )?{0}"),
     ]
     rules = [(label, key, form.format(f"({name})"), priority) for priority, form in forms for label, key, name in NAMES]
+    # A full title is a notice by itself.
+    rules += [(label, key, f"(the )?{name}", 40) for label, key, name in NAMES if "public licen" in name or "license" in name.split("(")[0]]
     rules += [(label, phrase, phrase, 50) for phrase, label in BASE_PHRASES.items()] + NOTICES
     return [(label, key, pattern.replace("V", "(version |v ?)?"), priority) for label, key, pattern, priority in rules]
 
