@@ -71,3 +71,12 @@ def test_fold_runs_once_per_plan_above_the_first_aggregate(spark, sf001):
 def _fold_above_aggregate(plan: str) -> bool:
     below_fold = plan[plan.rindex("ArrowEvalPython"):]
     return "HashAggregate" in below_fold.split("Exchange hashpartitioning(source_file")[0]
+
+
+def test_copies_are_removed_without_a_sort(spark, sf001):
+    from tillroll.operators.cleaning import prepare_lines
+    from tillroll.operators.periods import weekly_sales_growth
+    from tillroll.sources.tables import read_invoice_lines
+
+    plan = weekly_sales_growth(prepare_lines(read_invoice_lines(spark, sf001)))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Sort" in line and "source_file" in line]
