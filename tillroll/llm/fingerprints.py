@@ -47,7 +47,7 @@ def _places(owner: np.ndarray, keys: np.ndarray, cells: int) -> np.ndarray:
 
 
 def _check(keys: np.ndarray) -> np.ndarray:
-    return mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)) >> np.uint64(48)
+    return mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5))
 
 
 def tables(owner: np.ndarray, keys: np.ndarray, size: int, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +72,7 @@ def differences(owner_a: np.ndarray, a: np.ndarray, owner_b: np.ndarray, b: np.n
         right = tables(number[owner_b[pick_b]], b[pick_b], len(open_), cells)
         count, total, check = (x - y for x, y in zip(left, right, strict=True))
         found = np.zeros((2, len(open_)), np.int64)
-        while True:
+        for _ in range(cells):  # a table that can be peeled gives up a key each time
             alone = np.flatnonzero(np.abs(count) == 1)
             sign = count[alone]
             keys = np.where(sign > 0, total[alone], np.uint64(0) - total[alone])
