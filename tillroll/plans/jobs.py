@@ -307,6 +307,13 @@ def invoice_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_published(spark, f"{out}/invoice_lines")
 
 
+def csv_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole sales report from uploaded CSV lines, with fractional prices; invalid lines go to a quarantine."""
+    return report.publish_csv_report(
+        spark, read_table(spark, tables_dir, "invoice_csv_lines"), fresh_work_path(spark, "csv_sales_report")
+    )
+
+
 def invoice_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_upload.quarantined_lines(_parsed_uploads(spark, tables_dir))
 

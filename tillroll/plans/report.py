@@ -31,6 +31,7 @@ from tillroll.operators.ranking import rank_rows
 from tillroll.operators.segments import clothing_segments, segment_measures
 from tillroll.operators.stats import product_stats
 from tillroll.plans.publish import completed_attempt, publish, publish_all, read_published
+from tillroll.sources.csv_upload import parse_upload_lines, quarantined_lines, valid_invoice_lines
 
 SECTIONS = (
     "product_catalog",
@@ -74,7 +75,7 @@ def rank_weekdays(counts: DataFrame) -> DataFrame:
 
 def report_results(products: DataFrame, calendar: DataFrame) -> dict[str, DataFrame]:
     """The nine results from per-product and per-(week, weekday) statistics."""
-    weekly = calendar.groupBy("iso_week").agg(F.sum("revenue").cast("long").alias("revenue"))
+    weekly = calendar.groupBy("iso_week").agg(F.sum("revenue").alias("revenue"))
     weekdays = calendar.groupBy("weekday").agg(F.sum("lines").cast("long").alias("sales_count"))
     return {
         "product_catalog": products.select("product"),
@@ -141,6 +142,19 @@ def publish_report(
     return read_published(spark, f"{out_dir}/long_table")
 
 
+def publish_csv_report(spark: SparkSession, csv_lines: DataFrame, out_dir: str) -> DataFrame:
+    """The report from the physical lines of CSV exports (see ``read_upload_lines``).
+
+    Prices and costs may have decimals, which all sums keep.  Lines that fail
+    validation are published as ``quarantine``, with their reason.
+    """
+    out_dir = out_dir.rstrip("/")
+    publish(parse_upload_lines(csv_lines, fractions=True), f"{out_dir}/parsed")
+    parsed = read_published(spark, f"{out_dir}/parsed")
+    publish(quarantined_lines(parsed), f"{out_dir}/quarantine")
+    return publish_report(spark, valid_invoice_lines(parsed), out_dir)
+
+
 # ---------------------------------------------------------------- dashboard
 
 SEGMENT_NAMES = {"upper": "ropa superior", "lower": "ropa inferior"}
