@@ -17,6 +17,8 @@ n - ceil(bound * n) + 1 in a common order.  Rare n-grams come first.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -181,10 +183,28 @@ def _multiply(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": classes[both // total], "b": classes[both % total], "crowd": np.arange(len(both)) >= len(pairs)})
 
 
-def _tile_links(table: pa.Table, percent: int) -> pa.Table:
+def _possible(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a key in ``chosen``, and a few others.
+
+    A bitmap of hashed keys, of 8 MB at most, rules out the rest, so that
+    their texts need not be shuffled to find it out.
+    """
+    bit = F.pmod("key", F.lit(1 << 26))
+    bucket, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    maps = chosen.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return docs.join(F.broadcast(maps), bucket == F.col("bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
+def _unpacked(packed: list[bytes], size: int) -> list[np.ndarray]:
+    """The sets of compressed texts."""
+    return _sets([zlib.decompress(x) for x in packed], size)[0]
+
+
+def _tile_links(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Similar sets in two tiles of a family, as a forest: the product's counts, without repeated ties."""
     classes = table.column("class").to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table.column("set").to_pylist()]
+    sets = _unpacked(table.column("packed").to_pylist(), size)
     sizes = np.array([len(x) for x in sets])
     columns, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(columns, kind="stable")
@@ -245,39 +265,47 @@ def similar_documents(df: DataFrame, size: int = 5, percent: int = 75, id_col: s
     pairs = written(pairs.select("a", "b"), "pairs")
     families = connected_components(ties.where("crowd").select("a", "b")).select(F.col("node").alias("class"), F.col("component").alias("family"))
 
-    # One text of each class that is tied to another gives the whole set again.
+    # One text of each class that is tied to another gives the whole set again, and packs far smaller than its hashes.
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).union(families.select("class")).distinct()
-    chosen = rows.join(needed, "class").groupBy("class").agg(F.min("key").alias("key"))
-    one = docs.join(chosen, "key").select("class", "text")
+    chosen = written(rows.join(needed, "class").groupBy("class").agg(F.min("key").alias("key")), "chosen")
+    one = _possible(docs, chosen).join(chosen, "key").select("class", "text")
 
-    def make_sets():
+    def make_packed():
         def work(batch):
-            sets, _ = _sets(batch.column("text").cast(pa.binary()).to_pylist(), size)
-            return pa.RecordBatch.from_arrays([batch.column("class"), pa.array([x.tobytes() for x in sets], pa.binary())], ["class", "set"])
+            packed = [zlib.compress(x) for x in batch.column("text").cast(pa.binary()).to_pylist()]
+            return pa.RecordBatch.from_arrays([batch.column("class"), pa.array(packed, pa.binary())], ["class", "packed"])
 
         return work
 
-    sets = written(map_batches(one, make_sets, "class long, set binary"), "sets")
+    # Rows that repeat both id and text have the same key, so a class may come more than once.
+    texts = written(map_batches(one, make_packed, "class long, packed binary"), "texts").groupBy("class").agg(F.first("packed").alias("packed"))
 
     def make_overlap():
         def work(batch):
-            left, right = ([np.frombuffer(x, np.uint64) for x in batch.column(name).to_pylist()] for name in ("left", "right"))
-            similar = []
-            for x, y in zip(left, right, strict=True):
+            a, b = (batch.column(name).to_numpy() for name in ("a", "b"))
+            left, right = batch.column("left"), batch.column("right")
+            similar, sets = [], {}
+            for at in range(len(a)):
+                if len(sets) > 2000:
+                    sets.clear()
+                for name, packed in ((a[at], left), (b[at], right)):
+                    if name not in sets:
+                        sets[name] = _unpacked([packed[at].as_py()], size)[0]
+                x, y = sets[a[at]], sets[b[at]]
                 shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
                 similar.append(shared * (100 + percent) >= percent * (len(x) + len(y)))
             return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
         return work
 
-    side = lambda name, to: sets.select(F.col("class").alias(name), F.col("set").alias(to))
+    side = lambda name, to: texts.select(F.col("class").alias(name), F.col("packed").alias(to))
     links = map_batches(pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").select("a", "b", "left", "right"), make_overlap, "a long, b long")
 
     sized = families.join(families.groupBy("family").agg(F.ceil(F.count("*") / TILE).alias("tiles")), "family")
-    placed = sized.join(sets, "class").withColumn("tile", F.pmod(F.xxhash64("class"), F.col("tiles")))
+    placed = sized.join(texts, "class").withColumn("tile", F.pmod(F.xxhash64("class"), F.col("tiles")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    tiled = placed.select("family", "class", "set", "tile", other.alias("with")).withColumns({"low": F.least("tile", "with"), "high": F.greatest("tile", "with")})
-    crowded = tiled.groupBy("family", "low", "high").applyInArrow(lambda table: _tile_links(table.select(["class", "set"]), percent), "a long, b long")
+    tiled = placed.select("family", "class", "packed", "tile", other.alias("with")).withColumns({"low": F.least("tile", "with"), "high": F.greatest("tile", "with")})
+    crowded = tiled.groupBy("family", "low", "high").applyInArrow(lambda table: _tile_links(table.select(["class", "packed"]), size, percent), "a long, b long")
 
     joined = connected_components(links.unionByName(crowded)).select(F.col("node").alias("class"), "component")
     smallest = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first")).join(joined, "class", "left")
