@@ -21,7 +21,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import map_batches, written
@@ -55,15 +55,23 @@ def _sets(texts: list[bytes], size: int) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, np.where(sizes > 0, mixed(sums + sizes) | np.uint64(1), np.uint64(0)).view(np.int64)
 
 
-def _parities(sets: list[np.ndarray]) -> pa.Array:
-    """Which of 1,024 groups of n-grams each set holds an odd number of, as 16 numbers.
+def _parity(values: np.ndarray) -> np.ndarray:
+    """Which groups of n-grams (by their last bits) a set holds an odd number of, 64 groups to a number.
 
-    Two sets differ by at least as many n-grams as their parities do.
+    Two sets differ by at least as many n-grams as their parities do.  There
+    are 1,024 groups, or the next power of two for a larger set, so that the
+    parities of large sets tell them apart too.
     """
-    owner, values = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate([*sets, np.zeros(0, np.uint64)])
-    odd = np.bincount(owner * 1024 + (values & np.uint64(1023)).astype(np.int64), minlength=1024 * len(sets)) & 1
-    bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, 16, dtype=np.int32)), pa.array(bits))
+    groups = max(1024, 1 << (len(values) - 1).bit_length()) if len(values) else 1024
+    odd = np.bincount((values & np.uint64(groups - 1)).astype(np.int64), minlength=groups) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _halved(parity: Column, other: Column) -> Column:
+    """The parity with half as many groups if it has more than the other."""
+    half = (F.size(parity) / 2).cast("int")
+    both = F.zip_with(F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(parity) > F.size(other), both).otherwise(parity)
 
 
 def _least_shared(size: np.ndarray, percent: int) -> np.ndarray:
@@ -90,7 +98,7 @@ def _classes(docs: DataFrame, size: int) -> DataFrame:
                     fill(batch.column("key"), pa.int64()),
                     fill(pa.array(classes), pa.int64()),
                     fill(pa.array([len(x) for x in sets], pa.int64()), pa.int64()),
-                    fill(pa.concat_arrays([_parities(sets[at : at + 1000]) for at in range(0, rows, 1000)]), pa.list_(pa.int64())),
+                    fill(pa.array([_parity(x) for x in sets], pa.list_(pa.int64())), pa.list_(pa.int64())),
                     pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(values[often].view(np.int64))]),
                     pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(counts[often].astype(np.int64))]),
                 ],
@@ -259,8 +267,10 @@ def similar_documents(df: DataFrame, size: int = 5, percent: int = 75, id_col: s
     # Parities and sizes rule out most pairs that only share a few n-grams.
     sketch = classes.where("class != 0").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("parity").alias("parity"))
     one_side = lambda name: sketch.select(F.col("class").alias(name), F.struct("n", "parity").alias(f"of_{name}"))
-    apart = F.aggregate(F.zip_with("of_a.parity", "of_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    near = apart * (100 + percent) <= (F.col("of_a.n") + F.col("of_b.n")) * (100 - percent)
+    a, b = F.col("of_a.parity"), F.col("of_b.parity")
+    apart = F.aggregate(F.zip_with(_halved(a, b), _halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    # Without an answer, the parities' lengths being too unlike, the whole sets decide.
+    near = F.coalesce(apart * (100 + percent) <= (F.col("of_a.n") + F.col("of_b.n")) * (100 - percent), F.lit(True))
     pairs = ties.where("not crowd").select("a", "b").distinct().join(one_side("a"), "a").join(one_side("b"), "b").where(near)
     pairs = written(pairs.select("a", "b"), "pairs")
     families = connected_components(ties.where("crowd").select("a", "b")).select(F.col("node").alias("class"), F.col("component").alias("family"))
