@@ -9,7 +9,10 @@ before it.  Only the last sequence can be short.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,11 @@ from tillroll.llm.common import id_and_text, map_batches, tokenizer_file, writte
 #: Words whose ids a task remembers before it starts afresh; bounds memory only.
 REMEMBERED_WORDS = 800_000
 
+#: A word and the punctuation that closes it, which the vocabulary never joins.
+_CLOSED = re.compile(rb"(.*[a-z0-9])([^a-z0-9'\x80-\xff]+)", re.S)
 
+
+@functools.cache  # tasks that follow each other in a Python worker share the vocabulary and the words
 def _word_encoder(path: str):
     """A function from texts to their token ids, as little-endian 32-bit numbers.
 
@@ -41,11 +48,15 @@ def _word_encoder(path: str):
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         split = [text.lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        new = list(set().union(*split).difference(known))
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
+        new = set().union(*split).difference(known)
+        closed = {word: found.groups() for word in new if (found := _CLOSED.fullmatch(word))}
+        parts = list(new.difference(closed).union(*closed.values()).difference(known))
+        for at in range(0, len(parts), 20_000):
+            part = parts[at : at + 20_000]
             for word, found in zip(part, tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+                known[word] = array("I", found.ids).tobytes()
+        for word, (start, end) in closed.items():
+            known[word] = known[start] + known[end]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
