@@ -23,9 +23,16 @@ def _documents(docs: DataFrame, found: DataFrame, text: Column | None = None) ->
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without a letter."""
-    found = language_id.identify(docs, language_id.train(docs), keep=tuple(docs.columns))
-    return _documents(docs, found.where(F.col("lang_pred") != language_id.UNDETERMINED))
+    """Drop documents in none of the languages that the labelled ones are in, and those without a letter.
+
+    Without any label there is nothing to learn from, and all documents with letters stay.
+    """
+    model, bound = language_id.train_to_reject(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model, keep=tuple(docs.columns))
+    # A text without letters has a score of 0.
+    return _documents(docs, found.where((F.col("lang_pred") != language_id.UNDETERMINED) | F.col("score").between(1e-9, bound)))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

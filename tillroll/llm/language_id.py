@@ -8,6 +8,7 @@ prediction runs over windows that cover every byte of a document.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ WINDOW = 256
 WIDTHS = (3, 4, 2)
 FILTERS = 8
 UNDETERMINED = "und"
+#: First letters of other scripts, and how many letters each has.
+SCRIPTS = [(0x370, 60), (0x410, 60), (0x5D0, 27), (0x620, 40), (0x905, 50), (0xE01, 46), (0x3041, 80), (0x4E00, 3000), (0xAC00, 3000)]
 
 
 @dataclass
@@ -53,8 +56,11 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.lib.stride_tricks.sliding_window_view(data, WINDOW)[starts], first
 
 
-def sample_windows(df: DataFrame, text_col: str, lang_col: str, per_language: int, windows: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``per_language`` labelled texts of each language, up to ``windows`` windows of each."""
+def sample_windows(df: DataFrame, text_col: str, lang_col: str, per_language: int, windows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """About ``per_language`` labelled texts of each language, up to ``windows`` windows of each.
+
+    Returns the windows, their languages, and which are of the fifth of the texts that can be held out.
+    """
     labelled = df.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     counts = labelled.groupBy("lang").count()
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / F.lit(1_000_003.0)
@@ -65,15 +71,16 @@ def sample_windows(df: DataFrame, text_col: str, lang_col: str, per_language: in
             rows = []
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 cut, _ = _windows([text.encode()])
-                rows += [(lang, cut[at].tobytes()) for at in np.unique(np.linspace(0, len(cut) - 1, windows).astype(int))]
-            return pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows]), pa.array([x[1] for x in rows], pa.binary())], ["lang", "window"])
+                held = zlib.crc32(text.encode()) % 5 == 0
+                rows += [(lang, cut[at].tobytes(), held) for at in np.unique(np.linspace(0, len(cut) - 1, windows).astype(int))]
+            return pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows]), pa.array([x[1] for x in rows], pa.binary()), pa.array([x[2] for x in rows], pa.bool_())], ["lang", "window", "held"])
 
         return work
 
-    rows = sorted(map(tuple, map_batches(chosen.select("lang", "text"), make, "lang string, window binary").collect()))
+    rows = sorted(map(tuple, map_batches(chosen.select("lang", "text"), make, "lang string, window binary, held boolean").collect()))
     if not rows:
-        return np.zeros((0, WINDOW), np.uint8), np.zeros(0, object)
-    return np.frombuffer(b"".join(bytes(x[1]) for x in rows), np.uint8).reshape(-1, WINDOW), np.array([x[0] for x in rows], object)
+        return np.zeros((0, WINDOW), np.uint8), np.zeros(0, object), np.zeros(0, bool)
+    return np.frombuffer(b"".join(bytes(x[1]) for x in rows), np.uint8).reshape(-1, WINDOW), np.array([x[0] for x in rows], object), np.array([x[2] for x in rows], bool)
 
 
 def fit(windows: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int = 128, rate: float = 0.01, seed: int = 7) -> LanguageModel:
@@ -125,10 +132,66 @@ def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang", per_lan
     large ``df`` is.  Rows without a language or without a letter are left out;
     the result is None if no row is left.
     """
-    data, labels = sample_windows(df, text_col, lang_col, per_language, windows)
+    data, labels, _ = sample_windows(df, text_col, lang_col, per_language, windows)
     return fit(data, labels) if len(data) else None
 
 
+def unlike_windows(windows: np.ndarray, seed: int = 9) -> np.ndarray:
+    """Windows of the same shape in no language: letters shuffled, drawn at random, exchanged for others, or of another script."""
+    rng = np.random.default_rng(seed)
+    latin, out = list("abcdefghijklmnopqrstuvwxyz"), []
+    for at, window in enumerate(windows):
+        text = window.tobytes().decode(errors="ignore").lower()
+        if 2 * sum(map(str.isalpha, text)) < len("".join(text.split())) or not text.strip():
+            continue
+        if at % 4 == 0:
+            new = "".join(rng.permutation(list(text)))
+        elif at % 4 == 1:
+            new = "".join(latin[rng.integers(26)] if c.isalpha() else c for c in text)
+        elif at % 4 == 2:
+            other = dict(zip(latin, rng.permutation(latin), strict=True))
+            new = "".join(other.get(c, c) for c in text)
+        else:
+            first, count = SCRIPTS[rng.integers(len(SCRIPTS))]
+            new = "".join(chr(first + int(rng.integers(count))) if c.isalpha() else c for c in text)
+        out.append(np.frombuffer(new.encode()[:WINDOW].ljust(WINDOW), np.uint8))
+    return np.array(out, np.uint8).reshape(-1, WINDOW)
+
+
+def chances(model: LanguageModel, windows: np.ndarray) -> np.ndarray:
+    """Each window's chance of each language."""
+    peaks, at = [], 0
+    for width in WIDTHS:
+        size = WINDOW - width + 1
+        peaks.append(sum(model.offsets[at + k][windows[:, k : k + size]] for k in range(width)).max(axis=1))
+        at += width
+    scores = np.maximum(np.hstack(peaks) + model.bias, 0) @ model.output + model.output_bias
+    chance = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return chance / chance.sum(axis=1, keepdims=True)
+
+
+def train_to_reject(df: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, windows: int = 4) -> tuple[LanguageModel | None, float]:
+    """A model that also knows text in none of its languages, as ``und``, and the score from which to believe that.
+
+    At least 99.5 % of the windows of labelled texts held out from training
+    score no more than that.  Without such texts nothing is to be rejected
+    (a bound of 1), and without labels there is no model.
+    """
+    data, labels, held = sample_windows(df, text_col, lang_col, per_language, windows)
+    if not len(data):
+        return None, 1.0
+    for lang in set(labels):  # every language is learned, however few texts it has
+        if held[labels == lang].all():
+            held[labels == lang] = False
+    unlike = unlike_windows(data[~held][::2])
+    model = fit(np.vstack([data[~held], unlike]), np.concatenate([labels[~held], np.full(len(unlike), UNDETERMINED, object)]))
+    clean = data[held & (labels != UNDETERMINED)]
+    if not len(clean) or UNDETERMINED not in model.languages:
+        return model, 1.0
+    wrong = np.concatenate([chances(model, clean[at : at + 256])[:, model.languages.index(UNDETERMINED)] for at in range(0, len(clean), 256)])
+    return model, max(0.5, float(np.quantile(wrong, 0.995, method="higher")))
+
+
 def identify(df: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns doc_id, lang_pred and score (0 to 1) for every row, and ``kept``, a struct of those in ``keep``.
 
