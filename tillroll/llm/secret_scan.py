@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import carried, columns_of, map_batches
 
 #: Unbroken runs of characters that keys are made of, with a digit.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.~-])(?=[A-Za-z+/_=.~-]*[0-9])[A-Za-z0-9+/_=.~-]{16,512}(?![A-Za-z0-9+/_=.~-])")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.~-])(?=[A-Za-z+/_=.~-]*[0-9])[A-Za-z0-9+/_=.~-]{16,}(?![A-Za-z0-9+/_=.~-])")
+#: Names assigned to within such a run, as in settings files and addresses; what follows must be a candidate by itself.
+_NAMES = re.compile(r"(?:[A-Za-z0-9_.~-]+=(?!=))+(?=[A-Za-z+/_=.~-]*[0-9])(?=.{16})")
 _KEY_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private|credential|bearer|auth", re.I)
 _OTHER_WORDS = re.compile(r"sha\d*|md5|commit|checksum|hash|digest|uuid|guid|card|phone|isbn|version|example|file|path|http|image", re.I)
 _ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
@@ -27,6 +29,15 @@ _WORDS = re.compile(r"[a-z]*[aeiou][a-z]*", re.I)
 _COMMON_PARTS = re.compile(r"example|sample|test|dummy|your|change|insert|placeholder|xxxx|user|name|home|usr|lib|src|main|index|image|page|file|data|the|and|ing|tion|er", re.I)
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Begin and end of every string in ``text`` that could be a secret, without a name it is assigned to."""
+    found = []
+    for run in _CANDIDATE.finditer(text):
+        name = _NAMES.match(run[0])
+        found.append((run.start() + (name.end() if name else 0), run.end()))
+    return found
+
+
 def features(value: str, before: str, after: str) -> list[float]:
     """What the forest knows of a candidate: itself and up to 40 characters on both sides."""
     kinds = [0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value]
@@ -118,6 +129,11 @@ def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, str,
                 value = pick(["AKIA" + text(upper + digits, 15) + "7", "ghp_" + text(lower + upper + digits, 35) + "4", "sk_live_" + text(lower + upper + digits, 24) + "2"])
             else:
                 lead += pick(["token", "secret", "api_key", "apikey", "password", "access_key", "auth_token", "client_secret", "credential"]) + pick([" = ", "=", ": ", "\": "]) + pick(["\"", "'", ""])
+                if rng.random() < 0.3:  # a settings file or an address: NAME=value without quotes
+                    lead = lead.rstrip("\"' =:") + "="
+                    lead = lead.upper() if rng.random() < 0.5 else lead
+            if rng.random() < 0.1:  # a signed token in three parts, of any length
+                value = "eyJ" + ".".join(text(lower + upper + digits + "-_", int(rng.integers(20, 700))) for _ in range(3)) + "1"
             secret = True
         else:
             secret = False
@@ -125,6 +141,10 @@ def labelled_findings(count: int = 3000, seed: int = 3) -> list[tuple[str, str,
                 text(digits, 16), "-".join(text(hexa, n) for n in (8, 4, 4, 4, 12)) + "0", text(hexa, pick([32, 40, 64])) + "0", f"/{word()}/{word()}/{word()}/{word()}{text(digits, 3)}.png",
                 f"{word()}.{word()}-{word()}.example.com{text(digits, 2)}", f"{word()}_{word()}_{word()}_{word()}{text(digits, 2)}", "your-token-goes-here-123", "xxxxxxxxxxxxxxxxxxxx1", "2024-01-15T10:20:30.123456".replace(":", "-"),
             ])
+            if rng.random() < 0.05:  # an embedded picture
+                value, lead = text(lower + upper + digits + "+/", int(rng.integers(100, 1500))) + "1", lead + "data:image/png;base64,"
+                found.append((value, lead[-40:], pick(["\"", ")", " "]), secret))
+                continue
             lead += pick(["", "", "commit ", "sha256: ", "md5 = ", "checksum: \"", "uuid: ", "card ", "file = \"", "path: "])
         if rng.random() < 0.15:
             value, lead = value.upper() if not _KNOWN_START.match(value) else value, lead.upper()
@@ -148,12 +168,12 @@ def scan_secrets(df: DataFrame, forest: Forest, least: float = 0.4, mask: str =
 
         def work(batch):
             texts = batch.column("text").to_pylist()
-            places = [(row, match) for row, text in enumerate(texts) if text for match in _CANDIDATE.finditer(text)]
+            places = [(row, match) for row, text in enumerate(texts) if text for match in candidates(text)]
             found: list[list[dict]] = [[] for _ in texts]
             if places:
-                around = lambda row, m: features(m[0], texts[row][max(0, m.start() - 40) : m.start()], texts[row][m.end() : m.end() + 40])
-                for (row, match), score in zip(places, forest.score(np.array([around(*x) for x in places])).tolist(), strict=True):
-                    found[row].append({"begin": match.start(), "length": len(match[0]), "value": match[0], "score": score})
+                around = lambda row, place: features(texts[row][slice(*place)], texts[row][max(0, place[0] - 40) : place[0]], texts[row][place[1] : place[1] + 40])
+                for (row, (begin, end)), score in zip(places, forest.score(np.array([around(*x) for x in places])).tolist(), strict=True):
+                    found[row].append({"begin": begin, "length": end - begin, "value": texts[row][begin:end], "score": score})
             clean, counts = [], []
             for text, each in zip(texts, found, strict=True):
                 secrets = [x for x in each if x["score"] >= least]
