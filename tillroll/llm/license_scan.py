@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 #: Phrases that always count, wherever their words stand next to each other.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Licence, keyword that must occur, and the wording of its name in words.
+#: Licence, keyword that must occur (a space in it is the end of a word), and the wording of its name in words.
 #: ``V`` stands for an optional "version" or "v" before a number.
 NAMES = [
     ("apache-1.1", "apache", "apache (software )?license V1 1"),
     ("apache-2.0", "apache", "apache (software )?(license )?V2( 0)?"),
-    ("mit", "mit", "mit( expat)?"),
-    ("mit-0", "mit", "mit (no attribution|0)"),
+    ("mit", " mit ", "mit( expat)?"),
+    ("mit-0", " mit ", "mit (no attribution|0)"),
     ("x11", "x11", "x11"),
-    ("isc", "isc", "(isc|internet systems consortium)"),
+    ("isc", " isc ", "isc"),
+    ("isc", "internet systems consortium", "internet systems consortium"),
     ("bsd-0-clause", "bsd", "(0 clause bsd|zero clause bsd|0bsd|bsd zero clause)"),
     ("bsd-1-clause", "bsd", "(1 clause bsd|bsd 1 clause)"),
     ("bsd-2-clause", "bsd", "(2 clause bsd|bsd 2 clause|simplified bsd|freebsd)"),
@@ -35,7 +36,7 @@ NAMES = [
     ("gpl-3.0", "general public", "(gnu )?general public license V3( 0)?"),
     ("gpl-2.0", "gpl", "(gnu )?gpl ?V2( 0)?( only| or later)?"),
     ("gpl-3.0", "gpl", "(gnu )?gpl ?V3( 0)?( only| or later)?"),
-    ("lgpl-2.0", "lesser general", "(gnu )?(library|lesser) general public license V2( 0)?"),
+    ("lgpl-2.0", "general public", "(gnu )?(library|lesser) general public license V2( 0)?"),
     ("lgpl-2.1", "lesser general", "(gnu )?lesser general public license V2 1"),
     ("lgpl-3.0", "lesser general", "(gnu )?lesser general public license V3( 0)?"),
     ("lgpl-2.1", "lgpl", "(gnu )?lgpl ?V2 1( only| or later)?"),
@@ -108,9 +109,6 @@ NOTICES = [
     ("copyright", "copyright", "copyright( c)? (19|20)[0-9][0-9]", 90),
 ]
 
-#: A text without any of these words holds nothing that a rule could match.
-GATES = ("licen", "copyright", "spdx", "public domain", "rights reserved", "cc by", "permission", "redistribution", "proprietary", "provided as is", "same terms", "creativecommons")
-
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -134,6 +132,12 @@ def signature_rules() -> list[tuple[str, str, str, int]]:
     return [(label, key, pattern.replace("V", "(version |v ?)?"), priority) for label, key, pattern, priority in rules]
 
 
+def gates() -> list[str]:
+    """The keywords of all rules, without those that hold another one: a text with none of them matches no rule."""
+    keys = sorted({key for _, key, _, _ in signature_rules()})
+    return [key for key in keys if not any(other in key for other in keys if other != key)]
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -187,7 +191,7 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     clean = F.regexp_replace(F.translate(F.coalesce(F.col(text_col), F.lit("")), _UPPER, _LOWER), _SEPARATORS, " ")
     words = df.select(F.col(id_col).alias("doc_id"), F.concat(F.lit(" "), F.trim(clean), F.lit(" ")).alias("words"))
     gate = F.lit(False)
-    for key in GATES:
+    for key in gates():
         gate = gate | F.contains("words", F.lit(key))
     sized = words.select(
         "doc_id",
