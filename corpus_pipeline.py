@@ -36,9 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_join.similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(*docs.columns)
+    """Keep one document of each group of near copies: that with the smallest id."""
+    return ngram_join.one_of_similar(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,3 +28,12 @@ def test_text_in_no_learned_language_goes_and_clean_text_stays(spark):
 def test_documents_with_letters_stay_when_none_has_a_language(spark):
     table = _table(spark, [(1, "some words", None), (2, "12 34", None), (3, None, None)])
     assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()] == [1]
+
+
+def test_one_document_of_each_group_stays(spark):
+    words = lambda n: " ".join(f"w{n}x{k}" for k in range(30))
+    rows = [(1, words(1)), (1, words(1)), (2, words(1)), (2, words(2)), (None, words(3)), (None, words(4)), (None, words(4)), (None, words(2)), (5, ""), (6, None), (1, words(5))]
+    table = _table(spark, [(i, text, "en") for i, text in rows])
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_similar(spark, table, "").collect()]
+    want = [(1, words(1)), (2, words(2)), (None, words(3)), (None, words(4)), (5, ""), (6, None), (1, words(5))]
+    assert sorted(kept, key=str) == sorted(want, key=str)

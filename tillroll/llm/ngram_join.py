@@ -246,7 +246,8 @@ def similar_documents(df: DataFrame, size: int = 5, percent: int = 75, id_col: s
     document's set holds its distinct runs of ``size`` words, or the whole text
     as one if it is shorter.  Returns a row for each row of ``df``: doc_id,
     n_shingles, class (equal sets have equal numbers; null without words) and
-    component_id, the smallest id reachable through links.  A text that is null
+    component_id, the smallest id reachable through links; also key, a number of
+    the row's id and text, and component, one of the linked classes.  A text that is null
     or has no word is linked with nothing.  Rows with equal ids are separate
     documents.
     """
@@ -320,5 +321,24 @@ def similar_documents(df: DataFrame, size: int = 5, percent: int = 75, id_col: s
     joined = connected_components(links.unionByName(crowded)).select(F.col("node").alias("class"), "component")
     smallest = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first")).join(joined, "class", "left")
     smallest = smallest.withColumn("component", F.coalesce("component", "class"))
-    named = smallest.join(smallest.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("class", "component_id")
-    return rows.join(named, "class", "left").select("doc_id", "n_shingles", "class", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = smallest.join(smallest.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("class", "component", "component_id")
+    return rows.join(named, "class", "left").select("doc_id", "n_shingles", "class", F.coalesce("component_id", "doc_id").alias("component_id"), "key", "component")
+
+
+def one_of_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Exactly one row of ``df`` for each group of similar documents: that with the smallest id, null ids last.
+
+    Groups follow from the texts alone, so a row without an id stays if nothing
+    resembles it, and of rows that repeat both id and text one stays.  Texts
+    without words resemble nothing and all stay.
+    """
+    groups = written(similar_documents(df, id_col=id_col, text_col=text_col).select("doc_id", "key", "component"), "groups")
+    rows = groups.where("component is not null").groupBy("component", "key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "copies")).alias("first"))
+    chosen = written(first.select("first.key", "first.copies").union(groups.where("component is null").select("key", F.lit(1).cast("long")).distinct()), "chosen")
+    docs = df.select(F.struct(*[F.col(f"`{name}`") for name in df.columns]).alias("row"), F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).alias("key"))
+    single = docs.join(chosen.where("copies = 1").select("key"), "key")
+    # Few texts are repeated with their id, so few are shuffled for it.
+    again = chosen.where("copies > 1").select("key")
+    repeated = _possible(docs, again).join(again, "key").groupBy("key").agg(F.first("row").alias("row"))
+    return single.select("row.*").union(repeated.select("row.*"))
