@@ -20,19 +20,55 @@ from tillroll.llm.words import mixed
 
 #: Cells of a fingerprint, in three equal parts; every paragraph is in one cell of each.
 CELLS = 24
+#: Bytes that decide whether a paragraph is cut after them, one in how many places is cut, and the longest piece.
+NEAR, SELDOM, LONGEST = 8, 64, 96
+
+
+def pieces(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All texts' bytes, where their pieces end, and which text each piece is of.
+
+    Pieces end after lines and sentences, and where the last bytes' own hash
+    says so: a change elsewhere in the text moves no cut, and prose without
+    line feeds or spaces is cut too.  What never comes to such a place is cut
+    at a fixed length, so every longer text has several pieces.
+    """
+    encoded = [b"\0" * NEAR + text.encode() for text in texts]  # no text's cuts depend on the one before it
+    sizes = np.array([len(x) for x in encoded], np.int64)
+    data = b"".join(encoded)
+    flat = np.frombuffer(data, np.uint8)
+    ends = np.cumsum(sizes)
+    begins = ends - sizes + NEAR
+    hashed = np.zeros(len(flat), np.uint64)
+    for k in range(NEAR):
+        hashed[k:] += flat[: len(flat) - k].astype(np.uint64) << np.uint64(8 * k)
+    cut = mixed(hashed) % np.uint64(SELDOM) == 0
+    cut |= flat == 10
+    cut[1:] |= (flat[1:] == 32) & (flat[:-1] == 46)
+    cut[(begins[:, None] - np.arange(1, NEAR + 1)).ravel()] = False
+    cut[begins - 1] = True
+    cut[ends - 1] = True
+    places = np.flatnonzero(cut) + 1
+    gaps = np.diff(places, prepend=0)
+    more = np.maximum(gaps - 1, 0) // LONGEST
+    within = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    places = np.sort(np.concatenate([places, np.repeat(places - gaps, more) + within * LONGEST]))
+    owner = np.searchsorted(ends, places - 1, side="right")
+    return data, places, owner
 
 
 def paragraphs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of all paragraphs (lines, cut after sentences), and how many each text has.
+    """Digests of all paragraphs (lines, cut after sentences and further, see ``pieces``), and how many each text has.
 
     A paragraph that a text repeats gets another digest each time.
     """
     import xxhash
 
-    digest, parts = xxhash.xxh3_64_intdigest, [text.replace(". ", ".\n").split("\n") if text else [] for text in texts]
-    counts = np.array([len(x) for x in parts], np.int64)
-    found = np.array([digest(x.encode()) for part in parts for x in part], np.uint64)
-    owner = np.repeat(np.arange(len(texts)), counts)
+    digest, (data, ends, owner) = xxhash.xxh3_64_intdigest, pieces(texts)
+    begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    real = begins >= (np.cumsum([len(text.encode()) + NEAR for text in texts]) - [len(text.encode()) for text in texts])[owner]
+    begins, ends, owner = begins[real], ends[real], owner[real]
+    counts = np.bincount(owner, minlength=len(texts))
+    found = np.array([digest(data[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)], np.uint64)
     order = np.lexsort((found, owner))
     same = np.concatenate([[False], (found[order][1:] == found[order][:-1]) & (owner[order][1:] == owner[order][:-1])]) if len(found) else np.zeros(0, bool)
     at = np.arange(len(found))
