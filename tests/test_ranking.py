@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.ranking import rank_rows, top_n
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
-def test_rank_rows_with_ties_nulls_and_running_sums(spark, single_task_rows):
+@pytest.mark.parametrize("partitions", [None, 6])
+def test_rank_rows_with_ties_nulls_and_running_sums(spark, partitions):
     rnd = random.Random(7)
     names = [None] + [f"p{i:04d}" for i in range(3000)]
     rows = [(n, rnd.randint(0, 50)) for n in names]
@@ -21,8 +21,7 @@ def test_rank_rows_with_ties_nulls_and_running_sums(spark, single_task_rows):
         df,
         [F.col("units").desc(), F.col("product").asc_nulls_last()],
         running=["units"],
-        partitions=6,
-        single_task_rows=single_task_rows,
+        partitions=partitions,
     )
     got = sorted(got.collect(), key=lambda r: r["rank"])
     want = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
@@ -35,6 +34,11 @@ def test_rank_rows_with_ties_nulls_and_running_sums(spark, single_task_rows):
     assert [r["running_units"] for r in got] == running
 
 
+def test_no_task_ranks_all_rows(spark):
+    ranked = rank_rows(spark.range(2000), [F.col("id")], partitions=4)
+    assert "row_number" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_top_n(spark):
     df = spark.createDataFrame([(f"p{i}", i % 4) for i in range(20)], "product string, units long")
     got = top_n(df, [F.col("units").desc(), F.col("product")], 3).collect()

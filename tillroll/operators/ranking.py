@@ -10,10 +10,6 @@ The numbered rows are written to the shared folder as soon as they are
 numbered: the offsets and the final join read that fixed copy, so they
 cannot disagree however adaptive execution later re-plans the reads, a lost
 executor recomputes nothing upstream, and the upstream work runs once.
-
-The input is written first and counted (from file metadata).  Up to
-``single_task_rows`` rows, a proven bound, one window task ranks it; beyond
-that the distributed path runs.
 """
 
 from __future__ import annotations
@@ -28,17 +24,12 @@ from tillroll.operators.stats import materialize
 _POS_BITS = 33  # monotonically_increasing_id = partition index << 33 | position
 
 
-# Rows one task may sort and rank on its own.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def rank_rows(
     df: DataFrame,
     order: Sequence[Column],
     rank_col: str = "rank",
     running: Sequence[str] = (),
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... in ``order`` (which must be a total order).
 
@@ -47,12 +38,6 @@ def rank_rows(
     """
     order = list(order)
     df = materialize(df)
-    if df.count() <= single_task_rows:
-        w = Window.orderBy(*order)
-        upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(rank_col, F.row_number().over(w).cast("long")).withColumns(
-            {f"running_{c}": F.sum(c).over(upto) for c in running}
-        )
     # Without an explicit count, adaptive execution sizes the ranges and may
     # coalesce neighbours; a task then holds contiguous ranges, still in order.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
