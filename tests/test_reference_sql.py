@@ -7,8 +7,8 @@ import math
 import duckdb
 import pytest
 
-from tillroll.operators import cleaning, deliveries, invoices, periods, products, segments
-from tillroll.plans import jobs, report
+from tillroll.operators import cleaning, deliveries, invoices, names, periods, prices, products, segments
+from tillroll.plans import daily_sales, jobs, report
 
 CASES = {
     "clean_invoice_lines": (jobs.clean_invoice_lines, cleaning.CLEAN_INVOICE_LINES_SQL),
@@ -59,6 +59,11 @@ CASES = {
     "invoice_summary": (jobs.invoice_summary, invoices.INVOICE_SUMMARY_SQL),
     "average_invoice_value": (jobs.average_invoice_value, invoices.AVERAGE_INVOICE_VALUE_SQL),
     "reversal_pairs": (jobs.reversal_pairs, invoices.REVERSAL_PAIRS_SQL),
+    "invoice_reversal_net_report": (jobs.invoice_reversal_net_report, invoices.INVOICE_REVERSAL_NET_REPORT_SQL),
+    "products_bought_together": (jobs.products_bought_together, invoices.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "product_name_corrections": (jobs.product_name_corrections, names.PRODUCT_NAME_CORRECTIONS_SQL),
+    "price_intervals_by_product": (jobs.price_intervals_by_product, prices.PRICE_INTERVALS_BY_PRODUCT_SQL),
+    "sales_between_dates": (jobs.sales_between_dates, daily_sales.SALES_BETWEEN_DATES_SQL),
     "sales_report": (jobs.sales_report, report.SALES_REPORT_SQL),
     "basket_size_distribution": (jobs.basket_size_distribution, invoices.BASKET_SIZE_DISTRIBUTION_SQL),
     "price_history_by_product": (jobs.price_history_by_product, products.PRICE_HISTORY_BY_PRODUCT_SQL),
@@ -68,7 +73,7 @@ CASES = {
 @pytest.fixture(scope="module")
 def duck(odd):
     con = duckdb.connect()
-    for t in ("invoice_lines", "invoice_csv_lines", "segment_rules"):
+    for t in ("invoice_lines", "invoice_csv_lines", "store_lines", "segment_rules"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{odd}/{t}.parquet'")
     return con
 
@@ -78,6 +83,10 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else (v if math.isinf(v) else round(v, 6))
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v

@@ -46,6 +46,8 @@ def growth_pct(current: Column | str, previous: Column | str, signed_infinity: b
     """
     cur = _c(current).cast("double")
     prev = _c(previous).cast("double")
+    # Decimal amounts are subtracted before they become doubles, so fractions stay exact until the division.
+    change = (_c(current) - _c(previous)).cast("double")
     if signed_infinity:
         from_zero = F.when(cur > 0, F.lit(float("inf"))).when(cur < 0, F.lit(float("-inf"))).otherwise(0.0)
     else:
@@ -53,7 +55,7 @@ def growth_pct(current: Column | str, previous: Column | str, signed_infinity: b
     return (
         F.when(prev.isNull(), F.lit(0.0))
         .when(prev == 0, from_zero)
-        .otherwise(round2(F.lit(100.0) * (cur - prev) / prev))
+        .otherwise(round2(F.lit(100.0) * change / prev))
     )
 
 

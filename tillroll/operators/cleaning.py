@@ -83,6 +83,26 @@ def prepare_lines(raw: DataFrame, negatives: str = "abs", dedupe: bool = True) -
     ).select(*PREPARED_COLUMNS)
 
 
+def prepare_store_lines(raw: DataFrame) -> DataFrame:
+    """Lines of the stores' tills with dates parsed and amounts absolute, as ``prepare_lines`` gives them.
+
+    Every row is a line of its own.  Prices are decimals and stay exact, also
+    in ``line_total`` and ``line_profit``.  The product is left as typed.
+    """
+    price, units = F.abs("unit_price"), F.abs("units")
+    return raw.select(
+        "store",
+        "invoice_id",
+        "product",
+        sale_date("invoice_date").alias("invoice_date"),
+        price.alias("unit_price"),
+        "unit_cost",
+        units.alias("units"),
+        (price * units).alias("line_total"),
+        ((price - F.col("unit_cost")) * units).alias("line_profit"),
+    )
+
+
 def clean_lines(raw: DataFrame, negatives: str = "abs", dedupe: bool = True) -> DataFrame:
     """The cleaned table: prepared lines with the product name folded per line."""
     prepared = prepare_lines(raw, negatives=negatives, dedupe=dedupe)
@@ -100,14 +120,14 @@ def write_clean_lines(clean: DataFrame, path: str, mode: str = "overwrite") -> N
 
 # DuckDB form of the product fold, for reference SQL over the shop's data:
 # compatibility forms that occur in till input (full-width ASCII, no-break
-# and ideographic spaces, Latin ligatures) are mapped first, then accents
+# and ideographic spaces, Latin ligatures, the trade mark sign) are mapped first, then accents
 # are stripped, non-ASCII deleted, the name lower-cased and trimmed.
 FOLD_PRODUCT_SQL = """trim(lower(regexp_replace(strip_accents(
-  replace(replace(replace(replace(replace(replace(replace(
+  replace(replace(replace(replace(replace(replace(replace(replace(
     translate({col},
       '！＂＃＄％＆＇（）＊＋，－．／０１２３４５６７８９：；＜＝＞？＠ＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺ［＼］＾＿｀ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ｛｜｝～',
       '!"#$%&''()*+,-./0123456789:;<=>?@ABCDEFGHIJKLMNOPQRSTUVWXYZ[\\]^_`abcdefghijklmnopqrstuvwxyz{{|}}~'),
-    chr(160), ' '), chr(12288), ' '), chr(64256), 'ff'), chr(64257), 'fi'), chr(64258), 'fl'), chr(64259), 'ffi'), chr(64260), 'ffl')
+    chr(160), ' '), chr(12288), ' '), chr(64256), 'ff'), chr(64257), 'fi'), chr(64258), 'fl'), chr(64259), 'ffi'), chr(64260), 'ffl'), chr(8482), 'TM')
 ), '[^\\x00-\\x7F]', '', 'g')), chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||' ')"""
 
 

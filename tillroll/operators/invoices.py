@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import ratio, sum0
 from tillroll.functions.text import fold_product
 from tillroll.operators.cleaning import lines_sql
+from tillroll.operators.ranking import rank_rows
+from tillroll.operators.stats import materialize
 
 
 def _reversal() -> F.Column:
@@ -89,11 +91,119 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     )
 
 
+def reversal_net_report(lines: DataFrame) -> DataFrame:
+    """Gross and net amount per invoice, with the reversals that undo nothing.
+
+    A reversal (raw price and units both negative) undoes one original (both
+    positive) of the same invoice, product, date, price and units.  Equal
+    lines are matched by their counts, so as many as possible are.  Other
+    lines, also those with one negative sign, are sales.  A null product or
+    date matches nothing.  ``unmatched`` lists each reversal left over, in
+    order of product, date, price and units with nulls first.
+    """
+    key = ["invoice_id", "product", "invoice_date", "unit_price", "units"]
+    with_id = lines.where(F.col("invoice_id").isNotNull()).withColumn("product", fold_product("product"))
+    # Equal lines are counted first: an invoice with very many lines is one row per distinct line after that.
+    per_line = with_id.groupBy(*key).agg(
+        F.count(F.when(_original(), F.lit(1))).alias("originals"),
+        F.count(F.when(_reversal(), F.lit(1))).alias("reversals"),
+        sum0(F.when(~_reversal(), F.col("line_total"))).alias("sold"),
+        sum0(F.when(_reversal(), F.col("line_total"))).alias("returned"),
+    )
+    undone = F.when(F.col("product").isNotNull() & F.col("invoice_date").isNotNull(), F.col("originals")).otherwise(0)
+    left = F.greatest(F.col("reversals") - undone, F.lit(0)).cast("int")
+    entry = F.struct("product", F.col("invoice_date").alias("date"), F.col("unit_price").alias("price"), "units")
+    per_invoice = per_line.groupBy("invoice_id").agg(
+        F.sum("sold").alias("gross_amount"),
+        F.sum("returned").alias("returned"),
+        F.sum("reversals").alias("reversals"),
+        F.collect_list(F.when(left > 0, F.struct(entry.alias("entry"), left.alias("times")))).alias("left"),
+    )
+    repeated = F.flatten(F.transform(F.array_sort("left"), lambda x: F.array_repeat(x["entry"], x["times"])))
+    return per_invoice.select(
+        "invoice_id", "gross_amount", (F.col("gross_amount") - F.col("returned")).alias("net_amount"), "reversals", repeated.alias("unmatched")
+    )
+
+
+# Invoices with more products than this are cut into parts of as many, which different tasks pair up.
+_PART = 200
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products on the same invoice, and how much more often than chance they meet.
+
+    An invoice holds each cleaned product once.  ``share_a`` and ``share_b``
+    are the pair's part of the invoices holding either product; ``lift``
+    divides the pair's invoices by those expected if products were
+    independent.  Since only the products of an invoice matter, lines may be
+    given with their repeated deliveries.
+
+    Products are numbered in name order and pairs are counted by number.  An
+    invoice's list is no longer than the catalogue; a long one is cut into
+    parts, so its pairs are made by several tasks.
+    """
+    bought = materialize(lines.where(F.col("invoice_id").isNotNull() & F.col("product").isNotNull()).select("invoice_id", "product").distinct())
+    spellings = materialize(bought.select(F.col("product").alias("text")).distinct().withColumn("product", fold_product("text")))
+    numbers = rank_rows(spellings.select("product").distinct(), [F.col("product").asc()], "number")
+    numbered = spellings.join(numbers, "product").select(F.col("text").alias("product"), "number")
+    baskets = materialize(bought.join(numbered, "product").groupBy("invoice_id").agg(F.array_sort(F.collect_set("number")).alias("items")))
+
+    size = F.size("items")
+    starts = F.explode(F.sequence(F.lit(1), size, F.lit(_PART))).alias("start")
+    parts = baskets.where(size > _PART).select("invoice_id", "items", starts).select(
+        "invoice_id", F.slice("items", F.col("start"), F.lit(_PART)).alias("firsts"), F.slice("items", F.col("start"), size).alias("items"), "start"
+    )
+    whole = baskets.where(size.between(2, _PART)).select(F.col("items").alias("firsts"), "items")
+    spread = whole.unionByName(parts.repartition("invoice_id", "start").select("firsts", "items"))
+    pairs = (
+        spread.select(F.posexplode("firsts").alias("at", "a"), "items")
+        .select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("invoices"))
+    )
+    total = baskets.select(F.count(F.lit(1))).scalar()
+    held = baskets.select(F.explode("items").alias("number")).groupBy("number").agg(F.count(F.lit(1)).alias("held"))
+    known = materialize(numbers.join(held, "number"))
+    side = lambda name: known.select(F.col("number").alias(name), F.col("product").alias(f"product_{name}"), F.col("held").alias(f"held_{name}"))
+    chance = F.col("held_a").cast("double") * F.col("held_b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        "product_a",
+        "product_b",
+        "invoices",
+        ratio("invoices", "held_a").alias("share_a"),
+        ratio("invoices", "held_b").alias("share_b"),
+        (F.col("invoices").cast("double") * total / chance).alias("lift"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over ``invoice_lines`` stating what the functions above return.
 
 _L = lines_sql()
 
+INVOICE_REVERSAL_NET_REPORT_SQL = _L + """, marked AS (
+  SELECT *, coalesce(raw_unit_price < 0 AND raw_units < 0, false) AS is_reversal,
+    coalesce(raw_unit_price > 0 AND raw_units > 0, false) AS is_original
+  FROM lines WHERE invoice_id IS NOT NULL),
+counted AS (
+  SELECT *, row_number() OVER (PARTITION BY invoice_id, product, invoice_date, unit_price, units, is_reversal) AS nth,
+    count(*) FILTER (WHERE is_original) OVER (PARTITION BY invoice_id, product, invoice_date, unit_price, units) AS originals
+  FROM marked)
+SELECT invoice_id, CAST(coalesce(sum(line_total) FILTER (WHERE NOT is_reversal), 0) AS BIGINT) AS gross_amount,
+  CAST(coalesce(sum(line_total) FILTER (WHERE NOT is_reversal), 0) - coalesce(sum(line_total) FILTER (WHERE is_reversal), 0) AS BIGINT) AS net_amount,
+  count(*) FILTER (WHERE is_reversal) AS reversals,
+  coalesce(list({'product': product, 'date': invoice_date, 'price': unit_price, 'units': units}
+      ORDER BY product NULLS FIRST, invoice_date NULLS FIRST, unit_price, units)
+    FILTER (WHERE is_reversal AND (nth > originals OR product IS NULL OR invoice_date IS NULL)), []) AS unmatched
+FROM counted GROUP BY invoice_id"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = _L + """, items AS (SELECT DISTINCT invoice_id, product FROM lines WHERE invoice_id IS NOT NULL AND product IS NOT NULL),
+held AS (SELECT product, count(*) AS n FROM items GROUP BY product),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS invoices
+  FROM items a JOIN items b ON a.invoice_id = b.invoice_id AND a.product < b.product GROUP BY ALL)
+SELECT product_a, product_b, invoices, invoices / a.n AS share_a, invoices / b.n AS share_b,
+  CAST(invoices AS DOUBLE) * (SELECT count(DISTINCT invoice_id) FROM items) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN held a ON a.product = product_a JOIN held b ON b.product = product_b"""
+
 INVOICE_SUMMARY_SQL = _L + """SELECT invoice_id, count(*) AS lines, count(DISTINCT product) AS products,
   CAST(coalesce(sum(units), 0) AS BIGINT) AS units, CAST(coalesce(sum(line_total), 0) AS BIGINT) AS revenue,
   count(*) FILTER (WHERE raw_unit_price < 0 AND raw_units < 0) AS reversal_lines

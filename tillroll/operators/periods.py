@@ -7,6 +7,8 @@ is bounded by the calendar (at most 53 rows per year), not by the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def _year_week() -> list[Column]:
     return [iso_year("invoice_date").alias("iso_year"), iso_week("invoice_date").alias("iso_week")]
 
 
-def with_growth(series: DataFrame, order: list[str], value: str, signed_infinity: bool = False) -> DataFrame:
-    """Add ``growth_pct`` of ``value`` over the previous row present in ``order``."""
-    w = Window.orderBy(*order)
+def with_growth(series: DataFrame, order: list[str], value: str, signed_infinity: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``growth_pct`` of ``value`` over the previous row present in ``order``, for each value of ``by`` apart."""
+    w = Window.partitionBy(*by).orderBy(*order)
     return series.withColumn("growth_pct", growth_pct(value, F.lag(value).over(w), signed_infinity))
 
 

@@ -8,6 +8,8 @@ A NULL product forms its own group; the empty string is a product.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,9 +72,9 @@ def _with_averages(stats: DataFrame) -> DataFrame:
     )
 
 
-def margin_from_stats(stats: DataFrame) -> DataFrame:
-    """Unweighted price margin from per-product statistics (lines, price_sum, cost_sum)."""
-    return _with_averages(stats).select("product", _margin("avg_price", "avg_cost", "avg_price").alias("margin_pct"))
+def margin_from_stats(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unweighted price margin from statistics per ``by`` and product (lines, price_sum, cost_sum)."""
+    return _with_averages(stats).select(*by, "product", _margin("avg_price", "avg_cost", "avg_price").alias("margin_pct"))
 
 
 def margin_by_product(lines: DataFrame) -> DataFrame:

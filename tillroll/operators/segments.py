@@ -8,6 +8,8 @@ segments, and overlapping segments cost nothing extra.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +60,14 @@ def _measures(row_totals: bool) -> list[Column]:
     ]
 
 
-def segment_measures(stats: DataFrame, segments: dict[str, Column], row_totals: bool = False) -> DataFrame:
+def segment_measures(stats: DataFrame, segments: dict[str, Column], row_totals: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Five segment measures from per-product statistics, one row per segment, in the given order.
 
-    Every segment yields a row, also an empty one (means are NULL there).
+    Every segment yields a row, also an empty one (means are NULL there).  With
+    ``by``, each value of those columns gets its own rows.
     """
     labels = list(segments)
-    sums = stats.agg(
+    sums = stats.groupBy(*by).agg(
         *[
             F.coalesce(F.sum(F.when(pred, F.col(s))), F.lit(0).cast("long")).alias(f"s{i}_{s}")
             for i, pred in enumerate(segments.values())
@@ -75,8 +78,8 @@ def segment_measures(stats: DataFrame, segments: dict[str, Column], row_totals:
         F.struct(F.lit(label).alias("segment"), F.lit(i).alias("pos"), *[F.col(f"s{i}_{s}").alias(s) for s in _SUMS])
         for i, label in enumerate(labels)
     ]
-    long = sums.select(F.inline(F.array(*rows)))
-    return long.orderBy("pos").select("segment", *_measures(row_totals))
+    long = sums.select(*by, F.inline(F.array(*rows)))
+    return long.orderBy(*by, "pos").select(*by, "segment", *_measures(row_totals))
 
 
 def segment_comparison(

@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a session and a folder of Parquet tables.
 
-The folder holds ``invoice_lines``, ``invoice_csv_lines`` and
+The folder holds ``invoice_lines``, ``invoice_csv_lines``, ``store_lines`` and
 ``segment_rules``.  Every job reads whole tables and returns a DataFrame;
 jobs that publish datasets write them under the session's shared folder
 (``tillroll.session.work_path``) and return what they wrote.
@@ -8,16 +8,18 @@ jobs that publish datasets write them under the session's shared folder
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import deliveries, invoices, periods, products, segments
-from tillroll.operators.cleaning import clean_lines, prepare_lines, write_clean_lines
+from tillroll.operators import deliveries, invoices, names, periods, prices, products, segments
+from tillroll.operators.cleaning import clean_lines, distinct_lines, prepare_lines, write_clean_lines
 from tillroll.operators.stats import materialize, product_stats
-from tillroll.plans import merge, report
+from tillroll.plans import daily_sales, merge, report, side_by_side
 from tillroll.plans.publish import publish, read_published
 from tillroll.session import fresh_work_path
 from tillroll.sources import csv_upload
-from tillroll.sources.tables import read_invoice_lines, read_segment_rules, read_table
+from tillroll.sources.tables import read_invoice_lines, read_segment_rules, read_store_lines, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,3 +334,62 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_history_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.price_history_by_product(_lines(spark, tables_dir))
+
+
+def price_intervals_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_intervals_by_product(_lines(spark, tables_dir))
+
+
+def price_quantiles_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the monthly price summaries as a table, then answer every period from them."""
+    out = fresh_work_path(spark, "monthly_prices")
+    publish(prices.monthly_price_sketches(_lines(spark, tables_dir)), out)
+    return prices.price_quantiles_over_time(read_published(spark, out))
+
+
+def sales_between_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all files in a new daily summary and ask it for the shop's seasons."""
+    out = fresh_work_path(spark, "daily_sales")
+    daily_sales.land_files(spark, read_invoice_lines(spark, tables_dir), out, steps=4)
+    return daily_sales.sales_between(spark, out, daily_sales.SEASONS)
+
+
+# ------------------------------------------------------------ names, over tills and stores
+
+
+def _spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    texts = read_invoice_lines(spark, tables_dir).select("source_file", "line_no", "product")
+    return names.spelling_counts(distinct_lines(texts), read_store_lines(spark, tables_dir))
+
+
+def product_name_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.name_corrections(_spellings(spark, tables_dir))
+
+
+def fold_rules_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return names.fold_collisions(_spellings(spark, tables_dir))
+
+
+# ------------------------------------------------------------ invoices in depth
+
+
+def invoice_reversal_net_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoices.reversal_net_report(_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # An invoice's set of products is the same with and without repeated deliveries.
+    return invoices.products_bought_together(prepare_lines(read_invoice_lines(spark, tables_dir), dedupe=False))
+
+
+# ------------------------------------------------------------ several reports at once
+
+
+def store_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every store's sales report into its own folder; return all of them."""
+    return side_by_side.publish_store_reports(spark, read_store_lines(spark, tables_dir), fresh_work_path(spark, "store_reports"))
+
+
+def sales_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures of the 2024 year-end report that later files changed."""
+    return side_by_side.report_changes(read_invoice_lines(spark, tables_dir), datetime(2025, 1, 1, tzinfo=timezone.utc))

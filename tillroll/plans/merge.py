@@ -1,6 +1,6 @@
 """Incremental merge of arriving invoice files into the cleaned table.
 
-Files arrive over time; each distinct landing time (``file_ts``) is one
+Files arrive over time; those of one landing time (``file_ts``) are one
 batch.  A batch is cleaned and merged into the target by file line
 ``(source_file, line_no)``: keys not yet in the target are inserted, keys
 already there are left unchanged.
@@ -12,8 +12,8 @@ time is kept).  Each step is published restart-safely (see
 ``tillroll.plans.publish``), so:
 
 * re-applying a batch inserts nothing (its keys are already present);
-* the landing times merged so far are kept beside the target, so a later run
-  merges exactly the batches it has not seen, whenever they landed;
+* the files merged so far are kept beside the target with their landing times,
+  so a later run merges exactly those it has not seen, whenever they landed;
 * a job stopped part-way resumes after the last complete step, and a
   partly written step is ignored.
 
@@ -33,9 +33,11 @@ from tillroll.plans.publish import completed_attempt, publish
 from tillroll.schema import CLEAN_COLUMNS
 
 KEY = ["source_file", "line_no"]
+FILE = ["source_file", "file_ts"]
 
 
-def _step_names(spark: SparkSession, target_dir: str) -> list[str]:
+def step_names(spark: SparkSession, target_dir: str) -> list[str]:
+    """Folders of the target's steps, oldest first."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(target_dir)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,20 +46,21 @@ def _step_names(spark: SparkSession, target_dir: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName().startswith("step-"))
 
 
-def _complete(spark: SparkSession, target_dir: str, part: str) -> DataFrame | None:
-    found = [completed_attempt(spark, f"{target_dir.rstrip('/')}/{name}/{part}") for name in _step_names(spark, target_dir)]
+def read_steps(spark: SparkSession, target_dir: str, part: str) -> DataFrame | None:
+    """A dataset that steps keep, over every step that has it complete."""
+    found = [completed_attempt(spark, f"{target_dir.rstrip('/')}/{name}/{part}") for name in step_names(spark, target_dir)]
     paths = [path for path in found if path]
     return spark.read.parquet(*paths) if paths else None
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """The merged lines of every complete step."""
-    return _complete(spark, target_dir, "lines")
+    return read_steps(spark, target_dir, "lines")
 
 
 def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str) -> None:
-    """Merge raw lines into the target as its next step, then record their landing times."""
-    names = _step_names(spark, target_dir)
+    """Merge raw lines into the target as its next step, then record its files and their landing times."""
+    names = step_names(spark, target_dir)
     step_dir = f"{target_dir.rstrip('/')}/step-{int(names[-1][5:]) + 1 if names else 0:06d}"
     # Earliest arrival of each key within the step; an aggregate (not a
     # window), so many copies of one line are combined map-side.
@@ -73,7 +76,7 @@ def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str) -> No
         nearby = target.where(F.col("source_file").between(span["lo"], span["hi"])).select(*KEY)
         batch = batch.join(nearby, KEY, "left_anti")
     publish(clean_lines(batch, dedupe=False).select(*CLEAN_COLUMNS).sortWithinPartitions(*KEY), f"{step_dir}/lines")
-    publish(batch_raw.select("file_ts").distinct(), f"{step_dir}/batches")
+    publish(batch_raw.select(*FILE).distinct(), f"{step_dir}/files")
 
 
 def step_edges(raw: DataFrame, steps: int) -> list[tuple[int | None, int | None]]:
@@ -94,14 +97,14 @@ def step_edges(raw: DataFrame, steps: int) -> list[tuple[int | None, int | None]
 
 
 def merge_arrivals(spark: SparkSession, raw: DataFrame, target_dir: str, steps: int = 8, reapply: bool = False) -> DataFrame:
-    """Merge the batches of ``raw`` that the target has not seen, in about ``steps`` steps.
+    """Merge the files of ``raw`` that the target has not seen, in about ``steps`` steps.
 
-    With ``reapply`` all batches are merged, also those seen before.  Returns
+    With ``reapply`` all files are merged, also those seen before.  Returns
     the merged target.  Running it again, or after a stop, leaves the target as
     an uninterrupted run would.
     """
-    seen = None if reapply else _complete(spark, target_dir, "batches")
-    pending = raw if seen is None else raw.join(seen.distinct(), "file_ts", "left_anti").select(*raw.columns)
+    seen = None if reapply else read_steps(spark, target_dir, "files")
+    pending = raw if seen is None else raw.join(seen.distinct(), FILE, "left_anti").select(*raw.columns)
     for lo, hi in step_edges(pending, steps):
         # Timestamps as literals reach the Parquet scan.
         batch = pending

@@ -16,6 +16,7 @@ A dataset lives in its own folder.  Each write goes to a new
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,17 +44,18 @@ def completed_attempt(spark: SparkSession, dataset_dir: str) -> str | None:
     return sorted(done)[0] if done else None
 
 
-def publish(df: DataFrame, dataset_dir: str, fmt: str = "parquet") -> str:
+def publish(df: DataFrame, dataset_dir: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the dataset at ``dataset_dir`` unless it is already complete.
 
-    Returns the path of the complete attempt.
+    Columns in ``partition_by`` become folders, which readers can open one by
+    one.  Returns the path of the complete attempt.
     """
     spark = df.sparkSession
     existing = completed_attempt(spark, dataset_dir)
     if existing:
         return existing
     target = f"{dataset_dir.rstrip('/')}/attempt-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(fmt).save(target)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(target)
     # Readers pick the first complete attempt; report the same one.
     return completed_attempt(spark, dataset_dir)
 

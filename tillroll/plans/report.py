@@ -16,7 +16,7 @@ replaces partly written ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,10 +59,10 @@ LONG_LAYOUT = {
 }
 
 
-def calendar_stats(lines: DataFrame) -> DataFrame:
-    """Lines and revenue per (ISO week number, weekday) of dated lines; at most 371 rows."""
+def calendar_stats(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Lines and revenue per (ISO week number, weekday) of dated lines; at most 371 rows for each value of ``by``."""
     dated = lines.where(F.col("invoice_date").isNotNull())
-    return dated.groupBy(iso_week("invoice_date").alias("iso_week"), weekday_name("invoice_date").alias("weekday")).agg(
+    return dated.groupBy(*by, iso_week("invoice_date").alias("iso_week"), weekday_name("invoice_date").alias("weekday")).agg(
         F.count(F.lit(1)).alias("lines"), sum0("line_total").alias("revenue")
     )
 
@@ -90,19 +90,19 @@ def report_results(products: DataFrame, calendar: DataFrame) -> dict[str, DataFr
     }
 
 
-def long_table(results: dict[str, DataFrame]) -> DataFrame:
-    """Stack the results given (all nine, or those available) into (section, label, metric, value)."""
+def long_table(results: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Stack the results given (all nine, or those available) into (section, label, metric, value), after the columns ``by``."""
     parts = []
     for section in [s for s in SECTIONS if s in results]:
         label_col, metrics = LONG_LAYOUT[section]
         df = results[section]
         label = F.col(label_col).cast("string") if label_col else F.lit(None).cast("string")
         if not metrics:
-            part = df.select(label.alias("label"), F.lit("product").alias("metric"), F.lit(None).cast("double").alias("value"))
+            part = df.select(*by, label.alias("label"), F.lit("product").alias("metric"), F.lit(None).cast("double").alias("value"))
         else:
-            wide = df.select(label.alias("label"), *[F.col(m).cast("double").alias(m) for m in metrics])
-            part = wide.unpivot(["label"], metrics, "metric", "value")
-        parts.append(part.select(F.lit(section).alias("section"), "label", "metric", "value"))
+            wide = df.select(*by, label.alias("label"), *[F.col(m).cast("double").alias(m) for m in metrics])
+            part = wide.unpivot([*by, "label"], metrics, "metric", "value")
+        parts.append(part.select(*by, F.lit(section).alias("section"), "label", "metric", "value"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

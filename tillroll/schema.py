@@ -20,6 +20,20 @@ INVOICE_LINES = T.StructType(
     ]
 )
 
+# Lines of the stores' tills, with fractional prices; ``line_id`` names a line.
+STORE_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("store", T.StringType()),
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("invoice_date", T.StringType()),
+        T.StructField("unit_price", T.DecimalType(10, 2)),
+        T.StructField("unit_cost", T.DecimalType(10, 2)),
+        T.StructField("units", T.LongType()),
+    ]
+)
+
 # The six business columns of a sale line, in their standard order.
 SALE_COLUMNS = ["invoice_id", "product", "invoice_date", "unit_price", "unit_cost", "units"]
 NUMBER_COLUMNS = ["unit_price", "unit_cost", "units"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schema import ENGLISH_HEADER, INVOICE_LINES, SEGMENT_RULES, SPANISH_HEADER
+from tillroll.schema import ENGLISH_HEADER, INVOICE_LINES, SEGMENT_RULES, SPANISH_HEADER, STORE_LINES
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -26,6 +26,11 @@ def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(INVOICE_LINES).parquet(table_path(tables_dir, "invoice_lines"))
 
 
+def read_store_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines of the stores' tills, read with the declared schema."""
+    return spark.read.schema(STORE_LINES).parquet(table_path(tables_dir, "store_lines"))
+
+
 def read_segment_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, "segment_rules")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SEGMENT_RULES.fields])
