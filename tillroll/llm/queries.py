@@ -1,7 +1,7 @@
 """Ready-made runs of the corpus operators over the tables of a folder.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``embeddings.parquet`` and ``pages.parquet``, and covers the whole table.
+``benchmark.parquet``, ``embeddings.parquet`` and ``pages.parquet``, and covers the whole table.
 Long results (token ids, texts) are reported as digests.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, fingerprints, html_extract, language_id, license_scan, nearest, ngram_join, packing, secret_scan, substring_dedup
+from tillroll.llm import byte_bpe, fingerprints, html_extract, language_id, license_scan, manifest, nearest, ngram_join, packing, repetition, resampling, secret_scan, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,33 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_extract.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document repeats itself, and whether it is worth keeping.
+
+    ``base_failed`` marks texts under 10 words or with more than a fifth of
+    their words in repeated runs of five; those are never kept.
+    """
+    judged = repetition.judge_repetition(_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of all documents by language, and the proof of every row.
+
+    To show that tampering is found, one row in seven is checked with its
+    character count one too high.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0)
+    claimed = [F.col(name) + tampered if name == "n_chars" else F.col(name) for name in columns]
+    return manifest.verify_rows(_table(spark, folder, "documents"), [F.col(name) for name in columns], claimed)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn in favour of those that resemble the benchmark's texts."""
+    drawn = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
