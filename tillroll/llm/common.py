@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import fresh_work_path
@@ -24,6 +26,26 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
+
+
+@contextmanager
+def recording(paths: list[str]) -> Iterator[None]:
+    """Add the folder of every table that ``written`` makes inside this block to ``paths``."""
+    token = _recorded.set(paths)
+    try:
+        yield
+    finally:
+        _recorded.reset(token)
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that ``written`` made in this run, given as ``recording`` collected them."""
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
@@ -31,6 +53,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     work before them, and several steps can use the result.
     """
     path = fresh_work_path(df.sparkSession, name)
+    if (recorded := _recorded.get()) is not None:
+        recorded.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -45,6 +69,21 @@ def carried(keep: tuple[str, ...]) -> list[Column]:
     return [F.struct(*[F.col(f"`{name}`") for name in keep]).alias("kept")] if keep else []
 
 
+def split_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose key is in ``keys``, among a few others, and the rows whose key surely is not.
+
+    A bitmap of hashed keys, of 8 MB at most, tells them apart, so that only
+    the first, usually few, need a shuffle to find their match.
+    """
+    bit = F.pmod("key", F.lit(1 << 26))
+    bucket, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    maps = keys.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    found = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    marked = docs.join(F.broadcast(maps), bucket == F.col("bucket"), "left")
+    return marked.where(found).select(*docs.columns), marked.where(~found).select(*docs.columns)
+
+
 def columns_of(df: DataFrame, names: list[str]) -> str:
     """Schema text of some of a DataFrame's columns."""
     return ", ".join(f"`{name}` {df.schema[name].dataType.simpleString()}" for name in names)

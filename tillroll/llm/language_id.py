@@ -62,9 +62,10 @@ def sample_windows(df: DataFrame, text_col: str, lang_col: str, per_language: in
     Returns the windows, their languages, and which are of the fifth of the texts that can be held out.
     """
     labelled = df.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    counts = labelled.groupBy("lang").count()
+    # One number for each language, as the model has too; without it, no text needs a shuffle to be drawn.
+    counts = [F.lit(x) for row in labelled.groupBy("lang").count().collect() for x in row]
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    chosen = labelled.join(counts, "lang").where(share * F.col("count") < per_language)
+    chosen = labelled.where(share * F.create_map(*counts)[F.col("lang")] < per_language) if counts else labelled
 
     def make():
         def work(batch):
@@ -227,7 +228,8 @@ def identify(df: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
             return chance / chance.sum(axis=1, keepdims=True)
 
         def work(batch):
-            texts = batch.column("text").to_pylist()
+            column = batch.column("kept").field(text_col) if text_col in keep else batch.column("text")
+            texts = [text or "" for text in column.to_pylist()]
             known = np.array([bool(model and letter(text)) for text in texts])
             lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             for part in np.array_split(np.flatnonzero(known), max(1, known.sum() // 500)):
@@ -239,5 +241,7 @@ def identify(df: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
 
         return work
 
-    docs = df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carried(keep))
+    # A text that is carried along anyway is sent once.
+    text = [] if text_col in keep else [F.col(text_col).alias("text")]
+    docs = df.select(F.col(id_col).alias("doc_id"), *text, *carried(keep))
     return map_batches(docs, make, f"{columns_of(docs, names_kept)}, lang_pred string, score double")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import map_batches, written
+from tillroll.llm.common import map_batches, split_by_keys, written
 from tillroll.llm.components import connected_components
 from tillroll.llm.words import Words, mixed, portions
 
@@ -191,19 +191,6 @@ def _multiply(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": classes[both // total], "b": classes[both % total], "crowd": np.arange(len(both)) >= len(pairs)})
 
 
-def _possible(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a key in ``chosen``, and a few others.
-
-    A bitmap of hashed keys, of 8 MB at most, rules out the rest, so that
-    their texts need not be shuffled to find it out.
-    """
-    bit = F.pmod("key", F.lit(1 << 26))
-    bucket, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
-    maps = chosen.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    return docs.join(F.broadcast(maps), bucket == F.col("bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
-
-
 def _unpacked(packed: list[bytes], size: int) -> list[np.ndarray]:
     """The sets of compressed texts."""
     return _sets([zlib.decompress(x) for x in packed], size)[0]
@@ -279,7 +266,7 @@ def similar_documents(df: DataFrame, size: int = 5, percent: int = 75, id_col: s
     # One text of each class that is tied to another gives the whole set again, and packs far smaller than its hashes.
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).union(families.select("class")).distinct()
     chosen = written(rows.join(needed, "class").groupBy("class").agg(F.min("key").alias("key")), "chosen")
-    one = _possible(docs, chosen).join(chosen, "key").select("class", "text")
+    one = split_by_keys(docs, chosen)[0].join(chosen, "key").select("class", "text")
 
     def make_packed():
         def work(batch):
@@ -337,8 +324,8 @@ def one_of_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key", "copies")).alias("first"))
     chosen = written(first.select("first.key", "first.copies").union(groups.where("component is null").select("key", F.lit(1).cast("long")).distinct()), "chosen")
     docs = df.select(F.struct(*[F.col(f"`{name}`") for name in df.columns]).alias("row"), F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).alias("key"))
-    single = docs.join(chosen.where("copies = 1").select("key"), "key")
-    # Few texts are repeated with their id, so few are shuffled for it.
-    again = chosen.where("copies > 1").select("key")
-    repeated = _possible(docs, again).join(again, "key").groupBy("key").agg(F.first("row").alias("row"))
-    return single.select("row.*").union(repeated.select("row.*"))
+    # Most rows stay, and only those whose key may be another's are shuffled.
+    others = written(groups.select("key").distinct().join(chosen.where("copies = 1"), "key", "left_anti"), "others")
+    possible, single = split_by_keys(docs, others)
+    again = possible.join(chosen.where("copies > 1").select("key"), "key").groupBy("key").agg(F.first("row").alias("row"))
+    return single.select("row.*").union(possible.join(others, "key", "left_anti").select("row.*")).union(again.select("row.*"))
