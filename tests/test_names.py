@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tillroll.operators.names import fold_collisions, intended_products, name_corrections, spelling_counts
+from tillroll.operators.names import fold_collisions, intended_products, merge_corrected, name_corrections, spelling_counts
 
 
 def _within_one(a: str, b: str) -> bool:
@@ -66,3 +66,12 @@ def test_only_deleted_letters_make_names_collide(spark):
     assert got == {
         "Straße": ("strae", "straße"), "Strae": ("strae", "strae"), "Polo 🌸": ("polo", "polo 🌸"), "polo": ("polo", "polo"), "花": ("", "花"), "": ("", ""),
     }
+
+
+def test_sales_of_slips_join_the_product_they_mean(spark):
+    # Made-up names: "fald" leads to "falda", which leads to "faldas"; "polo" stands alone.
+    rows = [("Falda", 4, 10, 1.5), ("falda ", 1, 1, 0.5), ("fald", 2, None, None), ("faldas", 9, 20, 2.25), ("polo", 1, None, None), ("", 3, 1, 1.0)]
+    got = merge_corrected(spark.createDataFrame(rows, "product string, lines long, units long, revenue double")).collect()
+    assert {tuple(row[:1]) + (tuple(row.merged),) + tuple(row[2:]) for row in got} == {
+        ("faldas", ("fald", "falda"), 7, 16, 31, 4.25), ("polo", (), 0, 1, 0, 0.0), ("", (), 0, 3, 1, 1.0),
+    }

@@ -85,6 +85,33 @@ def intended_products(corrections: DataFrame) -> DataFrame:
         ahead = further.select("product", F.coalesce("further", "intended").alias("intended"))
 
 
+def merge_corrected(sales: DataFrame) -> DataFrame:
+    """Add the sales of names with a typing slip to the product they most likely mean.
+
+    ``sales`` has product, lines, units and revenue, one or more rows for each
+    name.  Suggestions are followed to their end.  Returns a row for each
+    intended product: product, merged (the names added to it, in order),
+    merged_lines, lines, units and revenue; every line counts once.
+    """
+    sums = ["lines", "units", "revenue"]
+    names = materialize(fold_keys(sales).groupBy("product").agg(*[F.sum(name).alias(name) for name in sums]))
+    intended = intended_products(name_corrections(names.select("product", "lines")))
+    led = F.col("intended").isNotNull()
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    return (
+        names.join(intended, "product", "left")
+        .groupBy(F.coalesce("intended", "product").alias("meant"))
+        .agg(
+            F.array_sort(F.collect_list(F.when(led, F.col("product")))).alias("merged"),
+            F.coalesce(F.sum(F.when(led, F.col("lines"))), F.lit(0).cast("long")).alias("merged_lines"),
+            F.sum("lines").alias("lines"),
+            total("units").cast("long").alias("units"),
+            total("revenue").cast("double").alias("revenue"),
+        )
+        .withColumnRenamed("meant", "product")
+    )
+
+
 def _without_marks(names: pd.Series) -> pd.Series:
     def full(text: str) -> str:
         letters = (c for c in unicodedata.normalize("NFKD", text) if not unicodedata.category(c).startswith("M"))

@@ -8,14 +8,15 @@ jobs that publish datasets write them under the session's shared folder
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import deliveries, invoices, names, periods, prices, products, segments
-from tillroll.operators.cleaning import clean_lines, distinct_lines, prepare_lines, write_clean_lines
+from tillroll.operators import deliveries, forecast, invoices, names, periods, prices, products, segments
+from tillroll.operators.cleaning import clean_lines, distinct_lines, prepare_lines, prepare_store_lines, write_clean_lines
 from tillroll.operators.stats import materialize, product_stats
-from tillroll.plans import daily_sales, merge, report, side_by_side
+from tillroll.plans import daily_sales, drilldown, merge, report, side_by_side
 from tillroll.plans.publish import publish, read_published
 from tillroll.session import fresh_work_path
 from tillroll.sources import csv_upload
@@ -370,6 +371,17 @@ def fold_rules_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.fold_collisions(_spellings(spark, tables_dir))
 
 
+def sales_by_corrected_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of tills and stores per product, typing slips merged into what they mean."""
+
+    def sold(lines: DataFrame) -> DataFrame:
+        named = lines.where(F.col("product").isNotNull()).groupBy("product")
+        return named.agg(F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"), F.sum("line_total").cast("decimal(38,2)").alias("revenue"))
+
+    stores = prepare_store_lines(read_store_lines(spark, tables_dir))
+    return names.merge_corrected(sold(_lines(spark, tables_dir)).unionByName(sold(stores)))
+
+
 # ------------------------------------------------------------ invoices in depth
 
 
@@ -393,3 +405,16 @@ def store_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figures of the 2024 year-end report that later files changed."""
     return side_by_side.report_changes(read_invoice_lines(spark, tables_dir), datetime(2025, 1, 1, tzinfo=timezone.utc))
+
+
+def sales_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the totals of all channels, one folder for each level; return all levels."""
+    lines = drilldown.channel_lines(
+        read_invoice_lines(spark, tables_dir), read_table(spark, tables_dir, "invoice_csv_lines"), read_store_lines(spark, tables_dir)
+    )
+    return drilldown.publish_drilldown(spark, lines, fresh_work_path(spark, "drilldown"))
+
+
+def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly units per product for the last quarter of 2024, as seen before it."""
+    return forecast.weekly_demand_forecast(read_invoice_lines(spark, tables_dir), date(2024, 9, 30))
