@@ -115,3 +115,16 @@ def test_publish_all_writes_each_dataset_once(spark):
     again = publish_all({k: spark.range(100) for k in datasets})
     assert first == again
     assert [read_published(spark, k).count() for k in datasets] == [1, 2, 3, 4, 5, 6]
+
+
+def test_each_widget_reads_its_own_records(spark, raw):
+    lines = prepare_lines(raw)
+    records = report.dashboard_records(report.report_results(product_stats(lines), report.calendar_stats(lines)))
+    out = tempfile.mkdtemp(prefix="widgets-")
+    publish(records, f"{out}/all_records")
+    stored = read_published(spark, f"{out}/all_records")
+    report.publish_dashboard_records(stored, out)
+    for widget, name in report.WIDGET_NAMES.items():
+        want = [json.loads(row.record) for row in stored.where(F.col("widget") == widget).orderBy("position").collect()]
+        got = [json.loads(row.value) for row in read_published(spark, f"{out}/{widget}_{name}", fmt="text").collect()]
+        assert got and sorted(got, key=str) == sorted(want, key=str)

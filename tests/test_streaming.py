@@ -94,3 +94,16 @@ def test_csv_lines_wait_for_their_header(spark):
         sjobs.csv_ingest(spark, f"{base}/landing/*", f"{base}/out", f"{base}/chk").awaitTermination()
     rows = sjobs.all_epochs(spark, f"{base}/out/invoice_lines").collect()
     assert [(r["invoice_id"], r["line_no"], r["unit_price"]) for r in rows] == [("F1", 2, 10)]
+
+
+def test_keys_are_gathered_and_lines_still_count_once(spark, monkeypatch):
+    monkeypatch.setattr(sjobs, "GATHER_EVERY", 2)
+    base = tempfile.mkdtemp(prefix="stream-gather-")
+    t0 = dt.datetime(2024, 3, 4, 20)
+    lines = [_line(number, "2024-03-04", t0, file=f"inbox/{number % 3}.csv") for number in range(7)]
+    for number in range(7):  # every batch brings all lines so far again
+        _wave(spark, f"{base}/landing", f"w{number}", lines[: number + 1])
+        sjobs.units_by_product(spark, f"{base}/landing/*", f"{base}/out", f"{base}/chk").awaitTermination()
+        assert [tuple(r) for r in sjobs.latest_snapshot(spark, f"{base}/out").collect()] == [("gorro", number + 1, number + 1, 10 * (number + 1))]
+    keys = sjobs.arrived_keys(spark, f"{base}/out", 7)
+    assert keys.count() == keys.distinct().count() == 7

@@ -33,16 +33,16 @@ def product_catalog(lines: DataFrame) -> DataFrame:
     return product_keys(lines)
 
 
-def rank_units(stats: DataFrame) -> DataFrame:
+def rank_units(stats: DataFrame, stored: bool = False) -> DataFrame:
     """Rank per-product statistics by units, best first (ties by name, NULL product last)."""
-    return rank_rows(stats, [F.col("units").desc(), F.col("product").asc_nulls_last()]).select(
+    return rank_rows(stats, [F.col("units").desc(), F.col("product").asc_nulls_last()], stored=stored).select(
         "product", "units", "rank"
     )
 
 
-def rank_profit(stats: DataFrame) -> DataFrame:
+def rank_profit(stats: DataFrame, stored: bool = False) -> DataFrame:
     """Rank per-product statistics by profit, highest first (ties by name, NULL product last)."""
-    return rank_rows(stats, [F.col("profit").desc(), F.col("product").asc_nulls_last()]).select(
+    return rank_rows(stats, [F.col("profit").desc(), F.col("product").asc_nulls_last()], stored=stored).select(
         "product", "profit", "rank"
     )
 
@@ -137,7 +137,7 @@ def abc_classification(lines: DataFrame) -> DataFrame:
     # Filter on the raw name: a filter on the folded name would be pushed
     # below the aggregation and fold every line.  Folding keeps non-NULLs.
     stats = materialize(product_stats(lines.where(F.col("product").isNotNull()), names=["revenue"]))
-    ranked = rank_rows(stats, [F.col("revenue").desc(), F.col("product").asc()], running=["revenue"])
+    ranked = rank_rows(stats, [F.col("revenue").desc(), F.col("product").asc()], running=["revenue"], stored=True)
     total = stats.select(F.sum("revenue")).scalar()
     cum_share = ratio("running_revenue", total)
     klass = (

@@ -30,14 +30,18 @@ def rank_rows(
     rank_col: str = "rank",
     running: Sequence[str] = (),
     partitions: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... in ``order`` (which must be a total order).
 
+    Finding the ranges reads ``df`` once more than numbering it, so it is
+    written first, unless it is ``stored`` already: a written or cached table.
+
     For every column in ``running`` a ``running_<col>`` column holds the sum
     of that column over this row and all rows before it.
     """
     order = list(order)
-    df = materialize(df)
+    df = df if stored else materialize(df)
     # Without an explicit count, adaptive execution sizes the ranges and may
     # coalesce neighbours; a task then holds contiguous ranges, still in order.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)

@@ -74,17 +74,17 @@ def rank_weekdays(counts: DataFrame) -> DataFrame:
 
 
 def report_results(products: DataFrame, calendar: DataFrame) -> dict[str, DataFrame]:
-    """The nine results from per-product and per-(week, weekday) statistics."""
+    """The nine results from stored per-product and per-(week, weekday) statistics."""
     weekly = calendar.groupBy("iso_week").agg(F.sum("revenue").alias("revenue"))
     weekdays = calendar.groupBy("weekday").agg(F.sum("lines").cast("long").alias("sales_count"))
     return {
         "product_catalog": products.select("product"),
-        "units_by_product": rank_units(products),
+        "units_by_product": rank_units(products, stored=True),
         "margin_by_product": margin_from_stats(products),
         "weekly_sales_growth": with_growth(weekly, ["iso_week"], "revenue"),
         "average_sale_value": products.agg(ratio(F.sum("revenue"), F.sum("lines")).alias("avg_sale_value")),
         "sales_by_weekday": rank_weekdays(weekdays),
-        "profit_by_product": rank_profit(products),
+        "profit_by_product": rank_profit(products, stored=True),
         "net_sales_by_product": products.select("product", F.col("revenue").alias("net_sales")),
         "segment_comparison": segment_measures(products, clothing_segments()),
     }

@@ -4,11 +4,11 @@ Common design:
 
 * Lines are read from a landing folder as files arrive.  A file line
   delivered again is dropped by its key ``(source_file, line_no)``, however
-  late the copy comes and in whatever order files land.  The state holds every
-  key seen; on a cluster, keep it in the RocksDB state store.
-* Aggregation state is keyed by small keys (weeks, days, raw spellings).
-  Product names are folded on the aggregated rows in ``foreachBatch``, not
-  per line.
+  late the copy comes and in whatever order files land.  The keys that have
+  arrived are stored as tables, of which a batch reads only the range of files
+  that it brings lines of; executors hold no state.
+* Each batch reduces its new lines to sums per small key (week, day, product)
+  and adds them to those of the last batch.
 * Every micro-batch publishes its output under its epoch number with the
   restart-safe ``publish``: a batch replayed after a failure finds its
   output complete, or replaces a partial write.  Progress lives in the
@@ -18,6 +18,8 @@ Common design:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import iso_week, iso_year
 from tillroll.functions.numeric import sum0
 from tillroll.operators.cleaning import prepare_lines
-from tillroll.operators.stats import fold_keys, product_stats
+from tillroll.operators.stats import product_stats
 from tillroll.plans import report
 from tillroll.plans.publish import completed_attempt, publish, publish_all, read_published
 from tillroll.sources import csv_upload
@@ -50,6 +52,10 @@ def _epoch_names(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
     return sorted(((int(p.getName().split("-")[1]), p.toString()) for p in paths if p.getName().startswith("epoch-")), reverse=True)
 
 
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return completed_attempt(spark, folder) is not None
+
+
 def latest_snapshot(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest complete epoch output (optionally older than ``before``)."""
     for epoch, folder in _epoch_names(spark, out_dir):
@@ -64,19 +70,46 @@ def all_epochs(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.parquet(*paths) if paths else None
 
 
-def _start(df: DataFrame, mode: str, sink, checkpoint: str, trigger: dict) -> StreamingQuery:
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+#: After so many batches, the keys of all earlier ones are gathered in one table.
+GATHER_EVERY = 100
+
+
+def arrived_keys(spark: SparkSession, out_dir: str, epoch: int) -> DataFrame | None:
+    """Keys of all lines that arrived before a batch: the last gathered table and the batches after it."""
+    gathered = [(at, folder) for at, folder in _epoch_names(spark, f"{out_dir}/keys_until") if at <= epoch and _is_complete(spark, folder)][:1]
+    since = gathered[0][0] if gathered else 0
+    later = [folder for at, folder in _epoch_names(spark, f"{out_dir}/keys") if since <= at < epoch]
+    paths = [path for folder in [*(folder for _, folder in gathered), *later] if (path := completed_attempt(spark, folder))]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _start(stream: DataFrame, use: Callable[[DataFrame, int], None], out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query that calls ``use`` with the lines of each micro-batch that have not arrived before, and its number."""
+    spark, out_dir = stream.sparkSession, out_dir.rstrip("/")
 
+    def sink(batch: DataFrame, epoch: int) -> None:
+        new, before = batch.dropDuplicates(KEY), arrived_keys(spark, out_dir, epoch)
+        if before is not None:
+            if epoch % GATHER_EVERY == 0:
+                publish(before.repartitionByRange(*KEY).sortWithinPartitions(*KEY), _epoch_dir(f"{out_dir}/keys_until", epoch))
+            span = batch.agg(F.min("source_file").alias("first"), F.max("source_file").alias("last")).first()
+            new = new.join(before.where(F.col("source_file").between(span["first"], span["last"])), KEY, "left_anti")
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            publish(new.select(*KEY).sortWithinPartitions(*KEY), _epoch_dir(f"{out_dir}/keys", epoch))
+            use(new, epoch)
+        finally:
+            new.unpersist()
 
-def new_lines(stream: DataFrame) -> DataFrame:
-    """Prepared lines, each delivered file line once."""
-    return prepare_lines(stream.dropDuplicates(KEY), dedupe=False)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _added(now: DataFrame, before: DataFrame | None, keys: list[str], latest: tuple[str, ...] = ()) -> DataFrame:
+    """Sums of this batch and all before it; columns in ``latest`` keep their largest value instead."""
+    both = now if before is None else now.unionByName(before)
+    total = lambda name: F.max(name) if name in latest else F.sum(name).cast("long")
+    return both.groupBy(*keys).agg(*[total(name).alias(name) for name in now.columns if name not in keys])
 
 
 def weekly_revenue(
@@ -87,37 +120,28 @@ def weekly_revenue(
     Late lines count in their own sale week: the aggregation is keyed by
     sale week, not by arrival window.
     """
-    lines = new_lines(invoice_line_stream(spark, landing)).where(F.col("invoice_date").isNotNull())
-    weekly = lines.groupBy(iso_year("invoice_date").alias("iso_year"), iso_week("invoice_date").alias("iso_week")).agg(
-        F.count(F.lit(1)).alias("lines"), sum0("line_total").alias("revenue")
-    )
+    keys = ["iso_year", "iso_week"]
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        publish(batch, _epoch_dir(out_dir, epoch))
+    def use(new: DataFrame, epoch: int) -> None:
+        dated = prepare_lines(new, dedupe=False).where(F.col("invoice_date").isNotNull())
+        weekly = dated.groupBy(iso_year("invoice_date").alias("iso_year"), iso_week("invoice_date").alias("iso_week")).agg(
+            F.count(F.lit(1)).alias("lines"), sum0("line_total").alias("revenue")
+        )
+        publish(_added(weekly, latest_snapshot(spark, out_dir, before=epoch), keys), _epoch_dir(out_dir, epoch))
 
-    return _start(weekly, "complete", sink, checkpoint, trigger or {"availableNow": True})
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
 
 
 def units_by_product(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Lines, units and revenue per cleaned product, kept current.
+    """Lines, units and revenue per cleaned product, kept current."""
 
-    State is kept per raw spelling; each batch folds the spellings and
-    re-aggregates by cleaned product before publishing.
-    """
-    lines = new_lines(invoice_line_stream(spark, landing))
-    per_spelling = lines.groupBy("product").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"), F.sum("line_total").alias("revenue")
-    )
+    def use(new: DataFrame, epoch: int) -> None:
+        sold = product_stats(prepare_lines(new, dedupe=False), names=["lines", "units", "revenue"])
+        publish(_added(sold, latest_snapshot(spark, out_dir, before=epoch), ["product"]), _epoch_dir(out_dir, epoch))
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        folded = fold_keys(batch).groupBy("product").agg(
-            F.sum("lines").cast("long").alias("lines"), sum0("units").alias("units"), sum0("revenue").alias("revenue")
-        )
-        publish(folded, _epoch_dir(out_dir, epoch))
-
-    return _start(per_spelling, "complete", sink, checkpoint, trigger or {"availableNow": True})
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
 
 
 def delay_days() -> Column:
@@ -135,34 +159,37 @@ def daily_revenue_closed(
     Landing time alone decides, so a mistyped sale date closes nothing.  Each
     micro-batch publishes all closed days (date, lines, units, revenue).
     """
-    lines = new_lines(invoice_line_stream(spark, landing)).where(F.col("invoice_date").isNotNull())
     timely = delay_days() <= lateness_days
-    daily = lines.groupBy(F.col("invoice_date").alias("date")).agg(
-        F.count(F.when(timely, 1)).alias("lines"),
-        sum0(F.when(timely, F.col("units"))).alias("units"),
-        sum0(F.when(timely, F.col("line_total"))).alias("revenue"),
-        F.max(F.date_add("invoice_date", delay_days())).alias("landed"),
-    )
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        newest = batch.agg(F.max("landed").alias("newest"))  # one row
-        closed = batch.where("lines > 0").join(F.broadcast(newest), F.date_diff("newest", "date") > lateness_days)
+    def use(new: DataFrame, epoch: int) -> None:
+        dated = prepare_lines(new, dedupe=False).where(F.col("invoice_date").isNotNull())
+        daily = dated.groupBy(F.col("invoice_date").alias("date")).agg(
+            F.count(F.when(timely, 1)).alias("lines"),
+            sum0(F.when(timely, F.col("units"))).alias("units"),
+            sum0(F.when(timely, F.col("line_total"))).alias("revenue"),
+            F.max(F.date_add("invoice_date", delay_days())).alias("landed"),
+        )
+        days = f"{out_dir.rstrip('/')}/days"
+        publish(_added(daily, latest_snapshot(spark, days, before=epoch), ["date"], latest=("landed",)), _epoch_dir(days, epoch))
+        known = read_published(spark, _epoch_dir(days, epoch))
+        newest = known.agg(F.max("landed").alias("newest"))  # one row
+        closed = known.where("lines > 0").join(F.broadcast(newest), F.date_diff("newest", "date") > lateness_days)
         publish(closed.select("date", "lines", "units", "revenue"), _epoch_dir(out_dir, epoch))
 
-    return _start(daily, "complete", sink, checkpoint, trigger or {"availableNow": True})
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
 
 
 def late_lines(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, lateness_days: int = 7, trigger: dict | None = None
 ) -> StreamingQuery:
     """The lines that ``daily_revenue_closed`` leaves out, with their delay, as they arrive."""
-    late = new_lines(invoice_line_stream(spark, landing)).withColumn("delay_days", delay_days()).where(F.col("delay_days") > lateness_days)
-    rows = late.select("source_file", "line_no", F.col("invoice_date").alias("date"), "file_ts", "delay_days", F.col("line_total").alias("revenue"))
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        publish(batch, _epoch_dir(out_dir, epoch))
+    def use(new: DataFrame, epoch: int) -> None:
+        late = prepare_lines(new, dedupe=False).withColumn("delay_days", delay_days()).where(F.col("delay_days") > lateness_days)
+        columns = ["source_file", "line_no", F.col("invoice_date").alias("date"), "file_ts", "delay_days", F.col("line_total").alias("revenue")]
+        publish(late.select(*columns), _epoch_dir(out_dir, epoch))
 
-    return _start(rows, "append", sink, checkpoint, trigger or {"availableNow": True})
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
 
 
 def sales_report(
@@ -176,40 +203,23 @@ def sales_report(
     it.  Work per batch follows the batch and the (small) statistics, not
     the history.
     """
-    lines = new_lines(invoice_line_stream(spark, landing))
     out_dir = out_dir.rstrip("/")
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            products = product_stats(batch)
-            calendar = report.calendar_stats(batch)
-            prev_p = latest_snapshot(spark, f"{out_dir}/product_stats", before=epoch)
-            prev_c = latest_snapshot(spark, f"{out_dir}/calendar_stats", before=epoch)
-            if prev_p is not None:
-                products = products.unionByName(prev_p)
-            if prev_c is not None:
-                calendar = calendar.unionByName(prev_c)
-            products = products.groupBy("product").agg(*[F.sum(c).cast("long").alias(c) for c in products.columns if c != "product"])
-            calendar = calendar.groupBy("iso_week", "weekday").agg(
-                F.sum("lines").cast("long").alias("lines"), F.sum("revenue").cast("long").alias("revenue")
-            )
-            publish_all(
-                {
-                    _epoch_dir(f"{out_dir}/product_stats", epoch): products,
-                    _epoch_dir(f"{out_dir}/calendar_stats", epoch): calendar,
-                }
-            )
-            snap_p = read_published(spark, _epoch_dir(f"{out_dir}/product_stats", epoch))
-            snap_c = read_published(spark, _epoch_dir(f"{out_dir}/calendar_stats", epoch))
-            results = report.report_results(snap_p, snap_c)
-            sections = {f"{_epoch_dir(f'{out_dir}/results', epoch)}/{name}": results[name] for name in report.SECTIONS}
-            sections[_epoch_dir(f"{out_dir}/long_table", epoch)] = report.long_table(results)
-            publish_all(sections)
-        finally:
-            batch.unpersist()
+    def use(new: DataFrame, epoch: int) -> None:
+        lines = prepare_lines(new, dedupe=False)
+        stats = {"product_stats": (product_stats(lines), ["product"]), "calendar_stats": (report.calendar_stats(lines), ["iso_week", "weekday"])}
+        publish_all(
+            {
+                _epoch_dir(f"{out_dir}/{name}", epoch): _added(now, latest_snapshot(spark, f"{out_dir}/{name}", before=epoch), keys)
+                for name, (now, keys) in stats.items()
+            }
+        )
+        results = report.report_results(*[read_published(spark, _epoch_dir(f"{out_dir}/{name}", epoch)) for name in stats])
+        sections = {f"{_epoch_dir(f'{out_dir}/results', epoch)}/{name}": results[name] for name in report.SECTIONS}
+        sections[_epoch_dir(f"{out_dir}/long_table", epoch)] = report.long_table(results)
+        publish_all(sections)
 
-    return _start(lines, "append", sink, checkpoint, trigger or {"availableNow": True})
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
 
 
 def csv_ingest(
@@ -222,10 +232,9 @@ def csv_ingest(
     far are kept, and so are lines that arrive before their file's header:
     the batch that brings it reads them too.
     """
-    fresh = csv_line_stream(spark, landing).dropDuplicates(KEY)
     out_dir = out_dir.rstrip("/")
 
-    def sink(batch: DataFrame, epoch: int) -> None:
+    def use(batch: DataFrame, epoch: int) -> None:
         waiting = latest_snapshot(spark, f"{out_dir}/waiting", before=epoch)
         batch = (batch if waiting is None else batch.unionByName(waiting)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -243,4 +252,4 @@ def csv_ingest(
         finally:
             batch.unpersist()
 
-    return _start(fresh, "append", sink, checkpoint, trigger or {"availableNow": True})
+    return _start(csv_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
