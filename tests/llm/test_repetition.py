@@ -46,7 +46,7 @@ def test_measures_equal_plain_counting(spark):
         assert row.shares[0] == pytest.approx(in_lines / max(row.word_chars, 1))
 
 
-def test_verdict(spark):
+def test_which_texts_are_kept(spark):
     prose = " ".join(f"word{i}" for i in range(100))
     texts = {"prose": prose, "short": "too short to keep", "twice": prose + "\n" + prose, "lines": "\n".join(["same line here"] * 9 + [prose[:200]]), "symbols": prose.replace(" ", " | "), "quote": prose + " word1 word2 word3 word4 word5"}
     got = judge_repetition(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()

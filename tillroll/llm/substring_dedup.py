@@ -10,8 +10,6 @@ and looked up, so that what is removed is exact.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
