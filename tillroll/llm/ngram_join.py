@@ -55,6 +55,20 @@ def _sets(texts: list[bytes], size: int) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, np.where(sizes > 0, mixed(sums + sizes) | np.uint64(1), np.uint64(0)).view(np.int64)
 
 
+def _column_sets(texts: pa.Array, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The same for a column of texts, of which only some are copied at a time."""
+    parts = [_sets(texts.slice(at, 200).cast(pa.binary()).to_pylist(), size) for at in range(0, len(texts), 200)]
+    return [x for sets, _ in parts for x in sets], np.concatenate([classes for _, classes in parts])
+
+
+def _recurring(sets: list[np.ndarray], least: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that at least ``least`` sets have, and how many do; all others, nearly all, are never copied again."""
+    values = np.concatenate([np.zeros(0, np.uint64), *sets])
+    values.sort()
+    often = np.unique(values[: max(0, len(values) - least + 1)][values[least - 1 :] == values[: max(0, len(values) - least + 1)]])
+    return often, np.searchsorted(values, often, side="right") - np.searchsorted(values, often)
+
+
 def _parity(values: np.ndarray) -> np.ndarray:
     """Which groups of n-grams (by their last bits) a set holds an odd number of, 64 groups to a number.
 
@@ -86,11 +100,9 @@ def _classes(docs: DataFrame, size: int) -> DataFrame:
         seen: set[int] = set()
 
         def work(batch):
-            sets, classes = _sets(batch.column("text").cast(pa.binary()).to_pylist(), size)
-            new = [x for x, c in zip(sets, classes.tolist(), strict=True) if c and c not in seen and not seen.add(c)]
-            values, counts = np.unique(np.concatenate(new), return_counts=True) if new else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            often = counts >= 4
-            extra, rows = int(often.sum()), len(sets)
+            sets, classes = _column_sets(batch.column("text"), size)
+            values, counts = _recurring([x for x, c in zip(sets, classes.tolist(), strict=True) if c and c not in seen and not seen.add(c)])
+            extra, rows = len(values), len(sets)
             fill = lambda values, kind: pa.concat_arrays([values, pa.nulls(extra, kind)])
             return pa.RecordBatch.from_arrays(
                 [
@@ -99,8 +111,8 @@ def _classes(docs: DataFrame, size: int) -> DataFrame:
                     fill(pa.array(classes), pa.int64()),
                     fill(pa.array([len(x) for x in sets], pa.int64()), pa.int64()),
                     fill(pa.array([_parity(x) for x in sets], pa.list_(pa.int64())), pa.list_(pa.int64())),
-                    pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(values[often].view(np.int64))]),
-                    pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(counts[often].astype(np.int64))]),
+                    pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(values.view(np.int64))]),
+                    pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(counts.astype(np.int64))]),
                 ],
                 ["doc_id", "key", "class", "n_shingles", "parity", "frequent", "count"],
             )
@@ -124,11 +136,12 @@ def _columns(docs: DataFrame, size: int, percent: int, blocks: int, frequent) ->
             if len(known):
                 at = np.minimum(np.searchsorted(known, values), len(known) - 1)
                 values = values[np.argsort(np.where(known[at] == values, counts[at], 0), kind="stable")]
-            return values[:count]
+            return values[:count].copy()  # a view would keep the whole set in memory
 
         def work(batch):
-            sets, classes = _sets(batch.column("text").cast(pa.binary()).to_pylist(), size)
+            sets, classes = _column_sets(batch.column("text"), size)
             new = [(first(x), c, len(x)) for x, c in zip(sets, classes.tolist(), strict=True) if c and c not in seen and not seen.add(c)]
+            del sets
             if not new:
                 return None
             lengths = [len(x) for x, _, _ in new]
