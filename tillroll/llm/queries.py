@@ -77,7 +77,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every string that looks like a secret, where it stands, and whether it is judged to be one."""
-    forest = secret_scan.train_forest(secret_scan.labelled_findings())
+    forest = secret_scan.default_forest()
     found = secret_scan.scan_secrets(_table(spark, folder, "documents"), forest)
     return found.select("doc_id", F.inline("findings")).withColumn("is_secret", F.col("score") >= 0.4)
 
