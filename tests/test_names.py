@@ -74,4 +74,4 @@ def test_sales_of_slips_join_the_product_they_mean(spark):
     got = merge_corrected(spark.createDataFrame(rows, "product string, lines long, units long, revenue double")).collect()
     assert {tuple(row[:1]) + (tuple(row.merged),) + tuple(row[2:]) for row in got} == {
         ("faldas", ("fald", "falda"), 7, 16, 31, 4.25), ("polo", (), 0, 1, 0, 0.0), ("", (), 0, 3, 1, 1.0),
-    }
+    }
