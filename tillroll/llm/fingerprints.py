@@ -1,15 +1,18 @@
 """Fingerprints that tell how two versions of a document differ.
 
 A document's paragraphs are hashed into the cells of an invertible Bloom lookup
-table.  Subtracting one version's table from another's cancels what both have;
-peeling off cells that hold a single paragraph recovers the rest.  If too many
-differ for the table's size, both are built again with four times the cells.
+table, whose size follows their number.  Subtracting one version's table from
+another's cancels what both have; peeling off cells that hold a single paragraph
+recovers the rest.  If too many differ for the tables' size, each gives its own
+paragraphs back, and larger tables are built from those.  So two fingerprints
+tell how alike their documents are, without the documents.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.words import mixed
 
-#: Cells of a fingerprint, in three equal parts; every paragraph is in one cell of each.
-CELLS = 24
+#: Cells in each third of a fingerprint's table, at least; every paragraph is in one cell of each third.
+LEAST = 8
+#: A cell: how many paragraphs it holds, the sum of their digests and the sum of their checks.
+CELL = np.dtype([("count", "u1"), ("total", "<u4"), ("check", "<u2")])
 #: Bytes that decide whether a paragraph is cut after them, one in how many places is cut, and the longest piece.
 NEAR, SELDOM, LONGEST = 8, 64, 96
 
@@ -57,9 +62,10 @@ def pieces(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray]:
 
 
 def paragraphs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of all paragraphs (lines, cut after sentences and further, see ``pieces``), and how many each text has.
+    """Digests of 32 bits of all paragraphs (lines, cut after sentences and further, see ``pieces``), and how many each text has.
 
-    A paragraph that a text repeats gets another digest each time.
+    A paragraph that a text repeats gets another digest each time.  A text's
+    digests are in ascending order, each once.
     """
     import xxhash
 
@@ -67,84 +73,171 @@ def paragraphs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
     real = begins >= (np.cumsum([len(text.encode()) + NEAR for text in texts]) - [len(text.encode()) for text in texts])[owner]
     begins, ends, owner = begins[real], ends[real], owner[real]
-    counts = np.bincount(owner, minlength=len(texts))
     found = np.array([digest(data[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)], np.uint64)
     order = np.lexsort((found, owner))
     same = np.concatenate([[False], (found[order][1:] == found[order][:-1]) & (owner[order][1:] == owner[order][:-1])]) if len(found) else np.zeros(0, bool)
     at = np.arange(len(found))
     repeat = np.zeros(len(found), np.uint64)
     repeat[order] = (at - np.maximum.accumulate(np.where(same, 0, at))).astype(np.uint64) if len(found) else repeat
-    return mixed(found + repeat * np.uint64(0x9E3779B97F4A7C15)), counts
-
-
-def _places(owner: np.ndarray, keys: np.ndarray, cells: int) -> np.ndarray:
-    third = cells // 3
-    return np.array([owner * cells + part * third + (mixed(keys + np.uint64(part * 2 + cells)) % np.uint64(third)).astype(np.int64) for part in range(3)])
+    short = mixed(found + repeat * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    every = np.unique(owner.astype(np.uint64) << np.uint64(32) | short)
+    return (every & np.uint64(0xFFFFFFFF)).astype(np.uint32), np.bincount((every >> np.uint64(32)).astype(np.int64), minlength=len(texts))
 
 
 def _check(keys: np.ndarray) -> np.ndarray:
-    return mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5))
-
-
-def tables(owner: np.ndarray, keys: np.ndarray, size: int, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cells of ``size`` tables: how many keys each holds, their sum and the sum of their checks."""
-    count, total, check = np.zeros(size * cells, np.int64), np.zeros(size * cells, np.uint64), np.zeros(size * cells, np.uint64)
-    for place in _places(owner, keys, cells):
-        np.add.at(count, place, 1)
-        np.add.at(total, place, keys)
-        np.add.at(check, place, _check(keys))
-    return count, total, check
-
-
-def differences(owner_a: np.ndarray, a: np.ndarray, owner_b: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``size`` pairs of documents, how many paragraphs only the first and only the second has."""
-    only = np.zeros((2, size), np.int64)
-    open_, cells = np.arange(size), CELLS
+    return mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)).astype(np.uint16)
+
+
+@dataclass
+class Tables:
+    """The tables of several documents, end to end; ``third`` has a third of each one's number of cells, a power of two."""
+
+    third: np.ndarray
+    count: np.ndarray
+    total: np.ndarray
+    check: np.ndarray
+
+    @classmethod
+    def of(cls, third: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> Tables:
+        """Tables that hold each key for the document that owns it."""
+        cells = int(3 * third.sum())
+        made = cls(third, np.zeros(cells, np.uint8), np.zeros(cells, np.uint32), np.zeros(cells, np.uint16))
+        made.add(made.places(owner, keys), keys, np.ones(len(keys), bool))
+        return made
+
+    def first(self) -> np.ndarray:
+        return 3 * (np.cumsum(self.third) - self.third)
+
+    def places(self, owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The three cells of each key."""
+        third, first, keys = self.third[owner], self.first()[owner], keys.astype(np.uint64)
+        slot = lambda part: mixed(keys | np.uint64((part + 1) << 32)).astype(np.int64) & (third - 1)
+        return np.array([first + part * third + slot(part) for part in range(3)])
+
+    def add(self, places: np.ndarray, keys: np.ndarray, plus: np.ndarray) -> None:
+        """Put keys into their cells, or take out those that are not ``plus``; sums wrap around."""
+        check = _check(keys.astype(np.uint64))
+        for place in places:
+            np.add.at(self.count, place, np.where(plus, 1, 255).astype(np.uint8))
+            np.add.at(self.total, place, np.where(plus, keys, -keys))
+            np.add.at(self.check, place, np.where(plus, check, -check))
+
+    def take(self, rows: np.ndarray) -> Tables:
+        """The tables of some of the documents."""
+        third = self.third[rows]
+        cells = np.repeat(self.first()[rows] - 3 * (np.cumsum(third) - third), 3 * third) + np.arange(3 * third.sum())
+        return Tables(third, self.count[cells], self.total[cells], self.check[cells])
+
+    def folded(self, third: np.ndarray) -> Tables:
+        """The same keys in smaller tables, where cells with equal last bits of their number are one."""
+        if (third == self.third).all():
+            return self
+        holder = np.repeat(np.arange(len(third)), 3 * self.third)
+        part, slot = np.divmod(np.arange(len(holder)) - self.first()[holder], self.third[holder])
+        cells = int(3 * third.sum())
+        small = Tables(third, np.zeros(cells, np.uint8), np.zeros(cells, np.uint32), np.zeros(cells, np.uint16))
+        place = small.first()[holder] + part * third[holder] + (slot & (third[holder] - 1))
+        for name in ("count", "total", "check"):
+            np.add.at(getattr(small, name), place, getattr(self, name))
+        return small
+
+    def without(self, other: Tables) -> Tables:
+        """Cell by cell differences; what both hold is gone."""
+        return Tables(self.third, self.count - other.count, self.total - other.total, self.check - other.check)
+
+    def peeled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Keys that are alone in a cell, one after the other: owner, key and sign of each, and which tables became empty."""
+        left = Tables(self.third, self.count.copy(), self.total.copy(), self.check.copy())
+        holder = np.repeat(np.arange(len(self.third)), 3 * self.third)
+        cells, keys, signs = np.arange(len(holder)), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _ in range(int(3 * self.third.max(initial=0))):  # a table that can be peeled gives up a key each time
+            cells = cells[(left.count[cells] == 1) | (left.count[cells] == 255)]
+            plus = left.count[cells] == 1
+            key, check = (np.where(plus, x[cells], -x[cells]) for x in (left.total, left.check))
+            true = (_check(key.astype(np.uint64)) == check) & (left.places(holder[cells], key) == cells).any(axis=0)
+            if not true.any():
+                break
+            named, once = np.unique(holder[cells[true]].astype(np.uint64) << np.uint64(32) | key[true], return_index=True)
+            key, plus, owner = key[true][once], plus[true][once], holder[cells[true][once]]
+            places = left.places(owner, key)
+            left.add(places, key, ~plus)
+            keys.append(named)
+            signs.append(np.where(plus, 1, -1))
+            cells = np.unique(places)
+        # A key that was taken out by mistake is put back later, and is nothing in the end.
+        named, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sign = np.bincount(at, np.concatenate(signs), len(named)).astype(np.int64)
+        named, sign = named[sign != 0], sign[sign != 0]
+        full = np.bincount(holder[(left.count != 0) | (left.total != 0) | (left.check != 0)], minlength=len(self.third)) > 0
+        return (named >> np.uint64(32)).astype(np.int64), (named & np.uint64(0xFFFFFFFF)).astype(np.uint32), sign, ~full
+
+
+def _thirds(keys: np.ndarray) -> np.ndarray:
+    """A third of the cells that so many keys need, most likely, to be peeled."""
+    return np.maximum(LEAST, 1 << np.ceil(np.log2(np.maximum(keys, 1) / 2)).astype(np.int64).clip(0))
+
+
+def tables(found: tuple[np.ndarray, np.ndarray]) -> Tables:
+    """Each document's table, as small as gives all its paragraphs back; equal documents have equal ones."""
+    keys, counts = found
+    owner, third = np.repeat(np.arange(len(counts)), counts), _thirds(counts)
+    open_ = np.arange(len(counts))
     while len(open_):
-        number = np.full(size, -1)
+        number = np.full(len(counts), -1)
         number[open_] = np.arange(len(open_))
-        pick_a, pick_b = number[owner_a] >= 0, number[owner_b] >= 0
-        left = tables(number[owner_a[pick_a]], a[pick_a], len(open_), cells)
-        right = tables(number[owner_b[pick_b]], b[pick_b], len(open_), cells)
-        count, total, check = (x - y for x, y in zip(left, right, strict=True))
-        found = np.zeros((2, len(open_)), np.int64)
-        for _ in range(cells):  # a table that can be peeled gives up a key each time
-            alone = np.flatnonzero(np.abs(count) == 1)
-            sign = count[alone]
-            keys = np.where(sign > 0, total[alone], np.uint64(0) - total[alone])
-            true = _check(keys) == np.where(sign > 0, check[alone], np.uint64(0) - check[alone])
-            alone, sign, keys = alone[true], sign[true], keys[true]
-            if not len(alone):
-                break
-            owner = alone // cells
-            _, first = np.unique(np.stack([owner.astype(np.uint64), keys]), axis=1, return_index=True)
-            owner, sign, keys = owner[first], sign[first], keys[first]
-            np.add.at(found, ((sign < 0).astype(np.int64), owner), 1)
-            for place in _places(owner, keys, cells):
-                np.subtract.at(count, place, sign)
-                np.subtract.at(total, place, np.where(sign > 0, keys, np.uint64(0) - keys))
-                np.subtract.at(check, place, np.where(sign > 0, _check(keys), np.uint64(0) - _check(keys)))
-        done = ~((count != 0) | (total != 0)).reshape(-1, cells).any(axis=1)
-        only[:, open_[done]] = found[:, done]
-        open_, cells = open_[~done], cells * 4
+        mine = number[owner] >= 0
+        made = Tables.of(third[open_], number[owner[mine]], keys[mine])
+        done = made.peeled()[3]
+        if done.all() and len(open_) == len(counts):
+            return made
+        open_ = open_[~done]
+        third[open_] *= 2
+    return Tables.of(third, owner, keys)
+
+
+def differences(a: Tables, b: Tables) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of documents, how many paragraphs only the first and only the second has."""
+    only = np.zeros((2, len(a.third)), np.int64)
+    least = np.minimum(a.third, b.third)
+    open_, third, left = np.arange(len(least)), np.maximum(a.third, b.third), a.folded(least).without(b.folded(least))
+    own = None
+    while len(open_):
+        owner, _, sign, done = left.peeled()
+        for side, mine in enumerate((sign > 0, sign < 0)):
+            only[side, open_[done]] = np.bincount(owner[mine], minlength=len(open_))[done]
+        if done.all():
+            break
+        if own is None:  # too many differ: both tables' own paragraphs go into larger ones
+            own = [x.take(open_[~done]).peeled()[:2] for x in (a, b)]
+        else:
+            number = np.where(done, -1, np.cumsum(~done) - 1)
+            own = [(number[owner[number[owner] >= 0]], keys[number[owner] >= 0]) for owner, keys in own]
+        open_, third = open_[~done], 2 * third[~done]
+        left = Tables.of(third, *own[0]).without(Tables.of(third, *own[1]))
     return only[0], only[1]
 
 
-def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def likeness(a: Tables, b: Tables) -> np.ndarray:
     """Paragraphs that both documents of each pair have, as a share of all they have (1 if none)."""
-    rows = np.arange(len(a[1]))
-    only_a, only_b = differences(np.repeat(rows, a[1]), a[0], np.repeat(rows, b[1]), b[0], len(rows))
-    every = a[1] + only_b
-    return np.where(every > 0, (a[1] - only_a) / np.maximum(every, 1), 1.0)
+    first = a.first()
+    held = np.add.reduceat(a.count, np.stack([first, first + a.third], axis=1).ravel(), dtype=np.int64)[::2] if len(first) else first
+    only_a, only_b = differences(a, b)
+    return np.where(held + only_b > 0, (held - only_a) / np.maximum(held + only_b, 1), 1.0)
 
 
-def fingerprints(found: tuple[np.ndarray, np.ndarray]) -> list[str]:
-    """Each document's table as text; equal documents have equal ones."""
-    keys, counts = found
-    count, total, check = tables(np.repeat(np.arange(len(counts)), counts), keys, len(counts), CELLS)
-    cells = np.zeros(len(counts) * CELLS, [("count", "<u2"), ("total", "<u8"), ("check", "<u2")])
-    cells["count"], cells["total"], cells["check"] = count & 0xFFFF, total, check & np.uint64(0xFFFF)
-    return [base64.b64encode(row.tobytes()).decode() for row in cells.reshape(-1, CELLS)]
+def fingerprints(made: Tables) -> list[str]:
+    """Each document's table as text."""
+    cells = np.zeros(len(made.count), CELL)
+    cells["count"], cells["total"], cells["check"] = made.count, made.total, made.check
+    ends = 3 * np.cumsum(made.third)
+    return [base64.b64encode(cells[end - size : end].tobytes()).decode() for end, size in zip(ends.tolist(), (3 * made.third).tolist(), strict=True)]
+
+
+def read_fingerprints(prints: list[str]) -> Tables:
+    """The tables that fingerprints were written from, to compare them with ``likeness``."""
+    cells = [np.frombuffer(base64.b64decode(x), CELL) for x in prints]
+    every = np.concatenate([np.zeros(0, CELL), *cells])
+    return Tables(np.array([len(x) // 3 for x in cells], np.int64), every["count"].copy(), every["total"].astype(np.uint32), every["check"].astype(np.uint16))
 
 
 def compare_with_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,8 +247,8 @@ def compare_with_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the next document, in descending order of ids (null ids last, rows with
     equal ids by text); the first follows the last.  Returns doc_id, n_chars,
     edited_text, fingerprint, edited_fingerprint, near_edited and near_next
-    (likeness to the edited text and to the next document, 0 to 1).  Null texts
-    are empty.
+    (likeness of the fingerprint to the edited text's and to the next
+    document's, 0 to 1).  Null texts are empty; an empty table gives an empty one.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
@@ -176,7 +269,7 @@ def compare_with_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     guests = spark.createDataFrame([(part, top, before[part]) for part, top in firsts], "part long, id long, host long")
     homes = F.array(F.struct(F.col("part"), F.lit(0).alias("guest")), F.struct(F.col("host").alias("part"), F.lit(1).alias("guest")))
     placed = docs.join(F.broadcast(guests), ["part", "id"], "left").select("doc_id", "text", "id", F.when(F.col("host").isNull(), F.slice(homes, 1, 1)).otherwise(homes).alias("homes"))
-    ordered = placed.select("doc_id", "text", "id", F.inline("homes")).repartition(parts, "part").sortWithinPartitions("part", "guest", F.desc("id"), "text")
+    ordered = placed.select("doc_id", "text", "id", F.inline("homes")).repartitionById(parts, F.pmod("part", F.lit(parts)).cast("int")).sortWithinPartitions("part", "guest", F.desc("id"), "text")
     names = ["doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,15 +283,13 @@ def compare_with_edits(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 own = np.flatnonzero(guest[:-1] == 0)
                 if not len(own):
                     continue
-                found = paragraphs(texts)
-                ends = np.cumsum(found[1])
-                take = lambda rows: (np.concatenate([found[0][ends[i] - found[1][i] : ends[i]] for i in rows]), found[1][rows])
+                found = tables(paragraphs(texts))
                 halves = [len(texts[i]) // 2 for i in own]
                 edited = [texts[i][: len(texts[i]) - half] + texts[i + 1][:half] for i, half in zip(own, halves, strict=True)]
-                here, changed = take(own), paragraphs(edited)
+                here, changed = found.take(own), tables(paragraphs(edited))
                 columns = [
                     rows.column("doc_id").take(pa.array(own)).combine_chunks(), pa.array([len(texts[i]) for i in own], pa.int64()), pa.array(edited, pa.string()),
-                    pa.array(fingerprints(here)), pa.array(fingerprints(changed)), pa.array(likeness(here, changed)), pa.array(likeness(here, take(own + 1))),
+                    pa.array(fingerprints(here)), pa.array(fingerprints(changed)), pa.array(likeness(here, changed)), pa.array(likeness(here, found.take(own + 1))),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
