@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_date
 from tillroll.functions.text import fold_product
+from tillroll.operators.matching import KEY, split_repeated
 from tillroll.schema import CLEAN_COLUMNS
 
 NEGATIVE_POLICIES = ("abs", "drop", "net")
@@ -38,18 +39,27 @@ NEGATIVE_POLICIES = ("abs", "drop", "net")
 PREPARED_COLUMNS = CLEAN_COLUMNS + ["raw_unit_price", "raw_units", "file_ts"]
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
+def distinct_lines(raw: DataFrame, reread: bool = False) -> DataFrame:
     """Keep each delivered file line, keyed by ``(source_file, line_no)``, once.
 
     Repeated deliveries are equal in every column, so any copy will do.  The
     plan is a partial aggregate on the key before the shuffle, so a line
     delivered many times costs one row per map task, however hot it is.
+
+    With ``reread``, a first pass over the keys finds the lines that may have
+    copies, and a second one shuffles only those.
     """
-    return raw.dropDuplicates(["source_file", "line_no"])
+    if not reread:
+        return raw.dropDuplicates(KEY)
+    some, once = split_repeated(raw)
+    return once.unionByName(some.dropDuplicates(KEY))
+
 
+def prepare_lines(raw: DataFrame, negatives: str = "abs", dedupe: bool = True, reread: bool = False) -> DataFrame:
+    """Typed, signed-amount-corrected lines; the product stays as typed.
 
-def prepare_lines(raw: DataFrame, negatives: str = "abs", dedupe: bool = True) -> DataFrame:
-    """Typed, signed-amount-corrected lines; the product stays as typed."""
+    ``reread`` is that of ``distinct_lines``.
+    """
     if negatives not in NEGATIVE_POLICIES:
         raise ValueError(f"negatives must be one of {NEGATIVE_POLICIES}, got {negatives!r}")
     lines = raw
@@ -74,7 +84,7 @@ def prepare_lines(raw: DataFrame, negatives: str = "abs", dedupe: bool = True) -
         "file_ts",
     )
     # Copies go after parsing: dates and amounts aggregate by hash, text would need a sort.
-    lines = distinct_lines(lines) if dedupe else lines
+    lines = distinct_lines(lines, reread) if dedupe else lines
     return lines.withColumns(
         {
             "line_total": F.col("unit_price") * F.col("units"),
@@ -105,7 +115,7 @@ def prepare_store_lines(raw: DataFrame) -> DataFrame:
 
 def clean_lines(raw: DataFrame, negatives: str = "abs", dedupe: bool = True) -> DataFrame:
     """The cleaned table: prepared lines with the product name folded per line."""
-    prepared = prepare_lines(raw, negatives=negatives, dedupe=dedupe)
+    prepared = prepare_lines(raw, negatives=negatives, dedupe=dedupe, reread=True)
     return prepared.withColumn("product", fold_product("product")).select(*CLEAN_COLUMNS)
 
 

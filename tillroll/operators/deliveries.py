@@ -20,7 +20,7 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 
 def dedupe_invoice_lines(raw: DataFrame) -> DataFrame:
     """Every delivered file line once, with its raw values unchanged."""
-    return distinct_lines(raw).select(*INVOICE_LINES.fieldNames())
+    return distinct_lines(raw, reread=True).select(*INVOICE_LINES.fieldNames())
 
 
 # ---------------------------------------------------------------- reference SQL
