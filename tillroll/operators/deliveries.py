@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import distinct_lines
+from tillroll.operators.matching import split_repeated
 from tillroll.schema import INVOICE_LINES
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """File lines delivered more than once, with the number of copies and landing time."""
+    some, _ = split_repeated(raw)
     return (
-        raw.groupBy("source_file", "line_no")
+        some.groupBy("source_file", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"), F.max("file_ts").alias("file_ts"))
         .where(F.col("copies") > 1)
     )
