@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio
 from tillroll.operators.cleaning import prepare_lines, prepare_store_lines
+from tillroll.operators.matching import split_repeated
 from tillroll.operators.periods import with_growth
 from tillroll.operators.products import margin_from_stats
 from tillroll.operators.segments import clothing_segments, segment_measures
@@ -82,8 +83,9 @@ def read_store_report(spark: SparkSession, out_dir: str, store: str | None) -> D
 def first_arrivals(raw: DataFrame) -> DataFrame:
     """Every file line once, with the time it first landed."""
     others = [name for name in raw.columns if name not in ("source_file", "line_no", "file_ts")]
-    first = raw.groupBy("source_file", "line_no").agg(F.min(F.struct("file_ts", *others)).alias("first"))
-    return first.select("source_file", "line_no", "first.*")
+    some, once = split_repeated(raw)
+    first = some.groupBy("source_file", "line_no").agg(F.min(F.struct("file_ts", *others)).alias("first"))
+    return once.unionByName(first.select("source_file", "line_no", "first.*"))
 
 
 def report_changes(raw: DataFrame, cutoff: datetime) -> DataFrame:
