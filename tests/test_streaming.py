@@ -107,3 +107,15 @@ def test_keys_are_gathered_and_lines_still_count_once(spark, monkeypatch):
         assert [tuple(r) for r in sjobs.latest_snapshot(spark, f"{base}/out").collect()] == [("gorro", number + 1, number + 1, 10 * (number + 1))]
     keys = sjobs.arrived_keys(spark, f"{base}/out", 7)
     assert keys.count() == keys.distinct().count() == 7
+
+
+def test_batches_keep_only_the_columns_a_result_needs(spark, monkeypatch):
+    kept, kind = [], type(spark.range(1))
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    base = tempfile.mkdtemp(prefix="stream-narrow-")
+    landed = dt.datetime(2024, 3, 4, 20)
+    _wave(spark, f"{base}/landing", "w0", [_line(n, "2024-03-04", landed) for n in (1, 1, 2)])
+    sjobs.weekly_revenue(spark, f"{base}/landing/*", f"{base}/out", f"{base}/chk").awaitTermination()
+    assert kept == [["source_file", "line_no", "invoice_date", "line_total"]]
+    assert [tuple(r) for r in sjobs.latest_snapshot(spark, f"{base}/out").collect()] == [(2024, 10, 2, 20)]

@@ -18,7 +18,7 @@ Common design:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,11 +83,19 @@ def arrived_keys(spark: SparkSession, out_dir: str, epoch: int) -> DataFrame | N
     return spark.read.parquet(*paths) if paths else None
 
 
-def _start(stream: DataFrame, use: Callable[[DataFrame, int], None], out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Start a query that calls ``use`` with the lines of each micro-batch that have not arrived before, and its number."""
+def _start(
+    stream: DataFrame, use: Callable[[DataFrame, int], None], out_dir: str, checkpoint: str, trigger: dict | None, columns: Sequence[str] = ()
+) -> StreamingQuery:
+    """Start a query that calls ``use`` with the lines of each micro-batch that have not arrived before, and its number.
+
+    With ``columns``, invoice lines are prepared first (``prepare_lines``) and
+    only their keys and these columns are compared, moved and kept.
+    """
     spark, out_dir = stream.sparkSession, out_dir.rstrip("/")
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        if columns:
+            batch = prepare_lines(batch, dedupe=False).select(*KEY, *columns)
         new, before = batch.dropDuplicates(KEY), arrived_keys(spark, out_dir, epoch)
         if before is not None:
             if epoch % GATHER_EVERY == 0:
@@ -123,13 +131,13 @@ def weekly_revenue(
     keys = ["iso_year", "iso_week"]
 
     def use(new: DataFrame, epoch: int) -> None:
-        dated = prepare_lines(new, dedupe=False).where(F.col("invoice_date").isNotNull())
+        dated = new.where(F.col("invoice_date").isNotNull())
         weekly = dated.groupBy(iso_year("invoice_date").alias("iso_year"), iso_week("invoice_date").alias("iso_week")).agg(
             F.count(F.lit(1)).alias("lines"), sum0("line_total").alias("revenue")
         )
         publish(_added(weekly, latest_snapshot(spark, out_dir, before=epoch), keys), _epoch_dir(out_dir, epoch))
 
-    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger, ["invoice_date", "line_total"])
 
 
 def units_by_product(
@@ -162,7 +170,7 @@ def daily_revenue_closed(
     timely = delay_days() <= lateness_days
 
     def use(new: DataFrame, epoch: int) -> None:
-        dated = prepare_lines(new, dedupe=False).where(F.col("invoice_date").isNotNull())
+        dated = new.where(F.col("invoice_date").isNotNull())
         daily = dated.groupBy(F.col("invoice_date").alias("date")).agg(
             F.count(F.when(timely, 1)).alias("lines"),
             sum0(F.when(timely, F.col("units"))).alias("units"),
@@ -176,7 +184,7 @@ def daily_revenue_closed(
         closed = known.where("lines > 0").join(F.broadcast(newest), F.date_diff("newest", "date") > lateness_days)
         publish(closed.select("date", "lines", "units", "revenue"), _epoch_dir(out_dir, epoch))
 
-    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger, ["invoice_date", "units", "line_total", "file_ts"])
 
 
 def late_lines(
@@ -185,11 +193,11 @@ def late_lines(
     """The lines that ``daily_revenue_closed`` leaves out, with their delay, as they arrive."""
 
     def use(new: DataFrame, epoch: int) -> None:
-        late = prepare_lines(new, dedupe=False).withColumn("delay_days", delay_days()).where(F.col("delay_days") > lateness_days)
+        late = new.withColumn("delay_days", delay_days()).where(F.col("delay_days") > lateness_days)
         columns = ["source_file", "line_no", F.col("invoice_date").alias("date"), "file_ts", "delay_days", F.col("line_total").alias("revenue")]
         publish(late.select(*columns), _epoch_dir(out_dir, epoch))
 
-    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger, ["invoice_date", "line_total", "file_ts"])
 
 
 def sales_report(
@@ -206,8 +214,7 @@ def sales_report(
     out_dir = out_dir.rstrip("/")
 
     def use(new: DataFrame, epoch: int) -> None:
-        lines = prepare_lines(new, dedupe=False)
-        stats = {"product_stats": (product_stats(lines), ["product"]), "calendar_stats": (report.calendar_stats(lines), ["iso_week", "weekday"])}
+        stats = {"product_stats": (product_stats(new), ["product"]), "calendar_stats": (report.calendar_stats(new), ["iso_week", "weekday"])}
         publish_all(
             {
                 _epoch_dir(f"{out_dir}/{name}", epoch): _added(now, latest_snapshot(spark, f"{out_dir}/{name}", before=epoch), keys)
@@ -219,7 +226,7 @@ def sales_report(
         sections[_epoch_dir(f"{out_dir}/long_table", epoch)] = report.long_table(results)
         publish_all(sections)
 
-    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger, ["product", "invoice_date", "unit_price", "unit_cost", "units", "line_total", "line_profit"])
 
 
 def csv_ingest(
