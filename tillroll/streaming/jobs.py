@@ -146,10 +146,10 @@ def units_by_product(
     """Lines, units and revenue per cleaned product, kept current."""
 
     def use(new: DataFrame, epoch: int) -> None:
-        sold = product_stats(prepare_lines(new, dedupe=False), names=["lines", "units", "revenue"])
+        sold = product_stats(new, names=["lines", "units", "revenue"])
         publish(_added(sold, latest_snapshot(spark, out_dir, before=epoch), ["product"]), _epoch_dir(out_dir, epoch))
 
-    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger)
+    return _start(invoice_line_stream(spark, landing), use, out_dir, checkpoint, trigger, ["product", "units", "line_total"])
 
 
 def delay_days() -> Column:
