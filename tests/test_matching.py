@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import distinct_lines
 from tillroll.operators.deliveries import duplicate_deliveries
-from tillroll.operators.matching import KEY, split_repeated
+from tillroll.operators.matching import KEY, split_repeated, without_stored
 
 # Lines that come once, twice, three and four times, at both ends of a block of 64, and missing keys.
 KEYS = [("a", 0), ("a", 63), ("a", 63), ("a", 64), ("a", 64), ("a", 64), ("a", 127), ("b", 63), ("b", -1), ("b", -1)]
@@ -37,3 +38,10 @@ def test_only_lines_that_may_have_copies_are_shuffled(spark):
     some, once = split_repeated(lines.union(lines.where("line_no % 1000 = 0")))
     assert some.count() < 100
     assert once.count() > 19_900
+
+
+@pytest.mark.parametrize("stored", [[("x", 1)], [("a", 63), ("b", -1), ("d", None)], sorted({key for key in KEYS if None not in key} - {("a", 0)}), KEYS])
+def test_stored_lines_are_left_out(spark, stored):
+    found = without_stored(_lines(spark), spark.createDataFrame(stored, "source_file string, line_no long"))
+    # A line without a full key is never known.
+    assert Counter(tuple(row) for row in found.select(*KEY).collect()) == Counter(key for key in KEYS if None in key or key not in stored)

@@ -128,3 +128,25 @@ def test_each_widget_reads_its_own_records(spark, raw):
         want = [json.loads(row.record) for row in stored.where(F.col("widget") == widget).orderBy("position").collect()]
         got = [json.loads(row.value) for row in read_published(spark, f"{out}/{widget}_{name}", fmt="text").collect()]
         assert got and sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_large_steps_merge_the_same_lines_without_shuffling_them_all(spark, monkeypatch):
+    line = spark.range(3000).select(
+        F.lit("FV1").alias("invoice_id"), F.lit("Falda").alias("product"), F.lit("2023-01-02").alias("invoice_date"),
+        F.lit(5).cast("long").alias("unit_price"), F.lit(3).cast("long").alias("unit_cost"), F.col("id").alias("units"),
+        F.concat(F.lit("inbox/"), (F.col("id") % 6).cast("string")).alias("source_file"), F.floor(F.col("id") / 6).alias("line_no"),
+        F.timestamp_seconds(F.col("id") % 6 * 1000).alias("file_ts"),
+    )
+    later = line.where("line_no < 50").withColumns({"units": F.lit(-1).cast("long"), "file_ts": F.timestamp_seconds(F.lit(2500))})
+    raw = line.unionByName(later)
+    grouped, earliest = [], merge._earliest
+    monkeypatch.setattr(merge, "REREAD_LINES", 0)
+    monkeypatch.setattr(merge, "_earliest", lambda lines: grouped.append(lines.count()) or earliest(lines))
+    target = tempfile.mkdtemp(prefix="merge-large-") + "/t"
+    merge.merge_arrivals(spark, raw, target, steps=3)
+    merged = merge.merge_arrivals(spark, raw, target, steps=1, reapply=True).select(*merge.KEY, "units").collect()
+    assert sum(grouped) < 1000
+    arrived = {}
+    for row in sorted(raw.select("file_ts", *merge.KEY, F.abs("units").alias("units")).collect()):
+        arrived.setdefault((row.source_file, row.line_no), row.units)
+    assert sorted(map(tuple, merged)) == sorted((*key, units) for key, units in arrived.items())

@@ -29,11 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.matching import KEY, split_repeated, without_stored
 from tillroll.plans.publish import completed_attempt, publish
 from tillroll.schema import CLEAN_COLUMNS
 
-KEY = ["source_file", "line_no"]
 FILE = ["source_file", "file_ts"]
+#: A step of more lines is read again to find the few that must be shuffled.
+REREAD_LINES = 1_000_000
 
 
 def step_names(spark: SparkSession, target_dir: str) -> list[str]:
@@ -58,23 +60,28 @@ def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return read_steps(spark, target_dir, "lines")
 
 
+def _earliest(lines: DataFrame) -> DataFrame:
+    """The earliest arrival of each key; an aggregate (not a window), so many copies of one line are combined map-side."""
+    others = [c for c in lines.columns if c not in KEY]
+    first = lines.groupBy(*KEY).agg(F.min_by(F.struct(*others), "file_ts").alias("_row"))
+    return first.select(*[c if c in KEY else F.col(f"_row.{c}").alias(c) for c in lines.columns])
+
+
 def merge_step(spark: SparkSession, batch_raw: DataFrame, target_dir: str) -> None:
     """Merge raw lines into the target as its next step, then record its files and their landing times."""
     names = step_names(spark, target_dir)
     step_dir = f"{target_dir.rstrip('/')}/step-{int(names[-1][5:]) + 1 if names else 0:06d}"
-    # Earliest arrival of each key within the step; an aggregate (not a
-    # window), so many copies of one line are combined map-side.
-    others = [c for c in batch_raw.columns if c not in KEY]
-    batch = (
-        batch_raw.groupBy(*KEY)
-        .agg(F.min_by(F.struct(*others), "file_ts").alias("_row"))
-        .select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
+    span = batch_raw.agg(F.min("source_file").alias("lo"), F.max("source_file").alias("hi"), F.count(F.lit(1)).alias("lines")).first()
+    large = span["lines"] > REREAD_LINES
     target = read_target(spark, target_dir)
-    if target is not None:
-        span = batch_raw.agg(F.min("source_file").alias("lo"), F.max("source_file").alias("hi")).first()
-        nearby = target.where(F.col("source_file").between(span["lo"], span["hi"])).select(*KEY)
-        batch = batch.join(nearby, KEY, "left_anti")
+    nearby = None if target is None else target.where(F.col("source_file").between(span["lo"], span["hi"])).select(*KEY)
+    if large:
+        some, once = split_repeated(batch_raw if nearby is None else without_stored(batch_raw, nearby))
+        batch = once.unionByName(_earliest(some))
+    else:
+        batch = _earliest(batch_raw)
+        if nearby is not None:
+            batch = batch.join(nearby, KEY, "left_anti")
     publish(clean_lines(batch, dedupe=False).select(*CLEAN_COLUMNS).sortWithinPartitions(*KEY), f"{step_dir}/lines")
     publish(batch_raw.select(*FILE).distinct(), f"{step_dir}/files")
 
